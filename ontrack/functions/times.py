@@ -61,3 +61,16 @@ def calendar_columns(day: str | Column) -> dict[str, Column]:
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a time or date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_wall_clock(instant: str | Column) -> Column:
+    """A timestamp (an instant) as its UTC wall-clock timestamp_ntz, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def micros_between(start_ntz: str | Column, end_ntz: str | Column) -> Column:
+    """Microseconds from one wall-clock time to another."""
+    return F.timestamp_diff("MICROSECOND", _col(start_ntz), _col(end_ntz))

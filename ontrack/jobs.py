@@ -17,8 +17,8 @@ from ontrack import config
 from ontrack.functions import delivery
 from ontrack.operators.audit import row_counts
 from ontrack.operators.dedup import first_per_key
-from ontrack.plans import kpis, staging, warehouse
-from ontrack.sources import fs
+from ontrack.plans import kpis, quality, reports, staging, warehouse
+from ontrack.sources import fs, versioned
 from ontrack.sources.tables import FEED, read_feed, table_path
 
 
@@ -150,9 +150,20 @@ def _first_customer_rows(st: DataFrame) -> DataFrame:
     return first_per_key(st.select("customer_id", "customer_segment", "src_pos"), ["customer_id"], ["src_pos"])
 
 
-def category_demand_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines whose category and segment are those of their product and customer members."""
     st = staged(spark, data_dir)
-    return kpis.category_demand_monthly(warehouse.fact_lines(st), _first_product_rows(st))
+    products = _first_product_rows(st).select("product_card_id", "category_name")
+    customers = _first_customer_rows(st).select("customer_id", "customer_segment")
+    return (
+        warehouse.fact_lines(st).drop("category_name", "customer_segment")
+        .join(products, "product_card_id", "left")
+        .join(customers, "customer_id", "left")
+    )
+
+
+def category_demand_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.category_demand_monthly(member_lines(spark, data_dir))
 
 
 def problem_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +171,7 @@ def problem_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profitability_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = staged(spark, data_dir)
-    return kpis.segment_profitability(warehouse.fact_lines(st), _first_customer_rows(st))
+    return kpis.segment_profitability(member_lines(spark, data_dir))
 
 
 def monthly_delivery_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,3 +189,77 @@ def customer_delivery_profile_job(spark: SparkSession, data_dir: str) -> DataFra
 def product_delay_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     st = staged(spark, data_dir)
     return kpis.product_delay_ranking(warehouse.fact_lines(st), _first_product_rows(st))
+
+
+def kpi_target_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.kpi_target_gap(kpis.kpi_summary(fact_lines(spark, data_dir)))
+
+
+def domain_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.domain_values(published_star(spark, data_dir))
+
+
+def top_category_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_category_trend(kpis.category_demand_monthly(member_lines(spark, data_dir)))
+
+
+def worst_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.worst_routes(kpis.route_stats(fact_lines(spark, data_dir)))
+
+
+def markets_by_otif_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.markets_by_otif(kpis.market_performance(fact_lines(spark, data_dir)))
+
+
+def kpi_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six KPI views over the published warehouse of this input."""
+    return reports.kpi_views(reports.star_lines(published_star(spark, data_dir)))
+
+
+def publish_kpi_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.publish_views(spark, kpi_views(spark, data_dir))
+
+
+def snapshot_root(spark: SparkSession, data_dir: str) -> str:
+    return config.job_dir(spark, "snapshots", input_tag(spark, data_dir))
+
+
+def snapshot_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = reports.domain_values(published_star(spark, data_dir))
+    return reports.export_snapshots(spark, kpi_views(spark, data_dir), values, snapshot_root(spark, data_dir))
+
+
+def snapshot_scan_job(spark: SparkSession, data_dir: str, view: str = "vw_shipping_mode_scorecard",
+                      source: str = "snapshot") -> DataFrame:
+    """A view read back from its newest snapshot (exporting one first if none exists)."""
+    root = snapshot_root(spark, data_dir)
+    if source == "snapshot" and versioned.latest(root, spark) is None:
+        snapshot_export_job(spark, data_dir).collect()
+    if source == "live":
+        reports.publish_views(spark, kpi_views(spark, data_dir))
+    return reports.scan_view(spark, view, source, root)
+
+
+def domains_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = reports.domain_values(published_star(spark, data_dir))
+    path = config.fresh_dir(spark, "domains")
+    reports.write_domains_json(values, path)
+    return reports.read_domains_json(spark, path)
+
+
+# -- feed quality ------------------------------------------------------------------------------
+
+def feed_validation_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine(read_feed(spark, data_dir))
+
+
+def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(read_feed(spark, data_dir))
+
+
+def resent_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_lines(read_feed(spark, data_dir))
+
+
+def extraction_lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.extraction_lag_profile(read_feed(spark, data_dir))

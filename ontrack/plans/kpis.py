@@ -120,17 +120,14 @@ def market_performance(lines: DataFrame) -> DataFrame:
     ).orderBy(F.desc("volume"), F.asc_nulls_last("market"))
 
 
-def category_demand_monthly(lines: DataFrame, product_categories: DataFrame) -> DataFrame:
+def category_demand_monthly(lines: DataFrame) -> DataFrame:
     """Per order month and product category: lines, units, sales and profit.
 
-    ``product_categories`` maps product_card_id to the category of the
-    product's first row (the product dimension), so a line's own spelling of
-    its category never splits a product across groups.
+    ``category_name`` must be the category of the line's product member (the
+    product's first row), so a line's own spelling never splits a product
+    across groups; a NULL category is its own group.
     """
-    with_cat = lines.where(F.col("order_date").isNotNull()).drop("category_name").join(
-        product_categories.select("product_card_id", "category_name"), "product_card_id", "left"
-    )
-    agg = with_cat.groupBy(
+    agg = lines.where(F.col("order_date").isNotNull()).groupBy(
         F.year("order_date").cast("int").alias("year"),
         F.month("order_date").cast("int").alias("month_number"),
         F.date_format("order_date", "MMMM").alias("month_name"),
@@ -174,13 +171,13 @@ def problem_routes(lines: DataFrame, min_support: int = 50, limit: int = 20) ->
     return route_stats(lines).where(F.col("shipment_count") >= min_support).orderBy(*ROUTE_ORDER).limit(limit)
 
 
-def segment_profitability(lines: DataFrame, customer_segments: DataFrame) -> DataFrame:
-    """Per customer segment (the customer's first-row segment): orders, customers, money, late share."""
-    with_seg = _with_parts(lines).join(
-        customer_segments.select("customer_id", "customer_segment").withColumnRenamed(
-            "customer_segment", "_segment"),
-        "customer_id", "left",
-    )
+def segment_profitability(lines: DataFrame) -> DataFrame:
+    """Per customer segment: orders, customers, money, margin and late share.
+
+    ``customer_segment`` must be the segment of the line's customer member (the
+    customer's first row); a NULL segment is its own group.
+    """
+    with_seg = _with_parts(lines).withColumnRenamed("customer_segment", "_segment")
     agg = with_seg.groupBy(F.col("_segment").alias("customer_segment")).agg(
         LINES.alias("n"),
         F.count_distinct("order_id").alias("orders"),
