@@ -10,6 +10,8 @@ session's shared working root (see ``ontrack.config``).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from ontrack import config
 from ontrack.functions import delivery
 from ontrack.operators.audit import row_counts
 from ontrack.operators.dedup import first_per_key
-from ontrack.plans import kpis, quality, reports, staging, warehouse
+from ontrack.plans import evaluation, features, importance, kpis, modeling, quality, reports, staging, warehouse
 from ontrack.sources import fs, versioned
-from ontrack.sources.tables import FEED, read_feed, table_path
+from ontrack.sources.tables import FEED, read_feed, read_holdout_scores, read_score_requests, table_path
 
 
 # -- staging and the star schema ---------------------------------------------------------------
@@ -263,3 +265,206 @@ def resent_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.extraction_lag_profile(read_feed(spark, data_dir))
+
+
+# -- features ----------------------------------------------------------------------------------
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled model input over the published warehouse."""
+    return features.training_set(warehouse.star_denormalize(published_star(spark, data_dir)))
+
+
+def late_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.late_label(fact_lines(spark, data_dir))
+
+
+def cross_market_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.cross_market_flag(warehouse.star_denormalize(published_star(spark, data_dir)))
+
+
+def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_rows(spark, data_dir)
+
+
+def class_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.class_balance(training_rows(spark, data_dir))
+
+
+def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.class_weights(training_rows(spark, data_dir))
+
+
+def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.stratified_split(training_rows(spark, data_dir), seed=42)
+
+
+def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.standard_scale(training_rows(spark, data_dir))
+
+
+def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot_encode(training_rows(spark, data_dir), read_score_requests(spark, data_dir))
+
+
+def feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.feature_vectors(training_rows(spark, data_dir))
+
+
+def request_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.request_features(read_score_requests(spark, data_dir))
+
+
+def request_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    domains = reports.domain_values(published_star(spark, data_dir))
+    return features.request_validation(read_score_requests(spark, data_dir), domains)
+
+
+# -- evaluation of hold-out scores -------------------------------------------------------------
+
+def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(read_holdout_scores(spark, data_dir))
+
+
+def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(read_holdout_scores(spark, data_dir))
+
+
+def classification_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(read_holdout_scores(spark, data_dir))
+
+
+def threshold_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.threshold_table(read_holdout_scores(spark, data_dir))
+
+
+def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.select_model(evaluation.roc_auc(read_holdout_scores(spark, data_dir)))
+
+
+def cost_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.cost_sweep(read_holdout_scores(spark, data_dir))
+
+
+def optimal_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.optimal_threshold(read_holdout_scores(spark, data_dir))
+
+
+def risk_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.risk_bands(read_holdout_scores(spark, data_dir))
+
+
+def risk_band_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.risk_band_summary(read_holdout_scores(spark, data_dir))
+
+
+def metrics_report_job(spark: SparkSession, data_dir: str, run_at: _dt.datetime | None = None) -> DataFrame:
+    """The report of the hold-out models, also written as JSON under a new folder."""
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
+    report = evaluation.metrics_report(read_holdout_scores(spark, data_dir), run_at)
+    path = config.fresh_dir(spark, "metrics_report")
+    evaluation.write_metrics_report(report, path)
+    return spark.read.schema(report.schema).json(path).orderBy("model_name")
+
+
+# -- training, persistence and scoring ---------------------------------------------------------
+
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    return config.job_dir(spark, "models", input_tag(spark, data_dir))
+
+
+def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    training = training_rows(spark, data_dir)
+    return training, features.stratified_split(training, seed=seed)
+
+
+def test_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    training, split = split_rows(spark, data_dir, seed)
+    return training.join(split.where(F.col("split") == "test").select("order_item_id"), "order_item_id")
+
+
+def train_late_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit both candidates, evaluate on the test split, save the better one; metrics per candidate."""
+    training, split = split_rows(spark, data_dir)
+    return modeling.train_and_save(spark, training, split, model_root(spark, data_dir))
+
+
+def trained_root(spark: SparkSession, data_dir: str) -> str:
+    """The model root of this input, training first when no model is published yet."""
+    root = model_root(spark, data_dir)
+    if versioned.latest(root, spark) is None:
+        train_late_model_job(spark, data_dir).collect()
+    return root
+
+
+def _candidate_test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    model = modeling.load_candidate(spark, trained_root(spark, data_dir), name)
+    return modeling.score(model, test_rows(spark, data_dir), ["order_item_id", "is_late"])
+
+
+def train_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _candidate_test_scores(spark, data_dir, modeling.LOGISTIC)
+
+
+def train_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _candidate_test_scores(spark, data_dir, modeling.BOOSTED)
+
+
+def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the test rows with the selected model in memory and after a save and reload."""
+    _, model = modeling.load_selected(spark, trained_root(spark, data_dir))
+    path = config.fresh_dir(spark, "model_roundtrip")
+    model.write().save(path)
+    reloaded = modeling.load_model(spark, path)
+    test = test_rows(spark, data_dir)
+    before = modeling.score(model, test, ["order_item_id"], "score_before")
+    after = modeling.score(reloaded, test, ["order_item_id"], "score_after")
+    return before.join(after, "order_item_id")
+
+
+def score_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = modeling.load_selected(spark, trained_root(spark, data_dir))
+    rows = modeling.request_rows(read_score_requests(spark, data_dir))
+    return modeling.score(model, rows, ["request_id"], "probability")
+
+
+def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate requests, quarantine the invalid ones with their rules, score and band the rest."""
+    _, model = modeling.load_selected(spark, trained_root(spark, data_dir))
+    requests = read_score_requests(spark, data_dir)
+    domains = reports.domain_values(published_star(spark, data_dir))
+    checked = features.request_validation(requests, domains)
+    out = config.fresh_dir(spark, "score_batch")
+    checked.where(~F.col("is_valid")).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    valid = modeling.request_rows(requests).join(checked.where("is_valid").select("request_id"), "request_id")
+    scored = modeling.score(model, valid, ["request_id"], "probability")
+    bands = evaluation.risk_columns(F.col("probability"))
+    scored.select("request_id", "probability", bands["prediction"].alias("prediction"),
+                  bands["risk_level"].alias("risk_level")).write.mode("errorifexists").parquet(f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored")
+
+
+def permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = modeling.load_selected(spark, trained_root(spark, data_dir))
+    return importance.permutation_importance(model, test_rows(spark, data_dir))
+
+
+def analyze_model_costs(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The analysis job: reload the saved model, rebuild the test split, sweep costs, rank features.
+
+    Fails when no model is saved under ``root``.  Writes the cost sweep and the
+    importance table under a new folder; returns the cost summary.
+    """
+    name, model = modeling.load_selected(spark, root)
+    test = test_rows(spark, data_dir)
+    scored = evaluation.scored_rows(
+        modeling.score(model, test, ["order_item_id", "is_late"]).withColumn("model_name", F.lit(name)))
+    sweep = evaluation.sweep(scored)
+    out = config.fresh_dir(spark, "analysis")
+    sweep.write.mode("errorifexists").parquet(f"{out}/cost_sweep")
+    importance.permutation_importance(model, test).write.mode("errorifexists").parquet(f"{out}/importance")
+    best = evaluation.optimal_threshold_from_sweep(spark.read.parquet(f"{out}/cost_sweep"))
+    return best.select("model_name", "best_cutoff", "best_cost", "base_cost", "saving", "saving_pct")
+
+
+def analyze_model_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyze_model_costs(spark, data_dir, trained_root(spark, data_dir))

@@ -26,14 +26,18 @@ def dense_sequence(
     *,
     start: int = 1,
     bucket_key: Column | None = None,
+    groups: Sequence[str] = (),
     ranges: int | None = None,
     accuracy: int = 100_000,
 ) -> DataFrame:
     """Add ``out_col`` numbering rows ``start, start+1, ...`` in ascending ``order_cols``.
 
-    ``order_cols`` must be unique per row and non-NULL.  ``bucket_key`` is a
-    numeric column that never decreases along that order (default: the first
-    order column); it only decides which range a row falls in.
+    ``order_cols`` must be unique per row (within its group) and non-NULL.
+    ``bucket_key`` is a numeric column that never decreases along that order
+    (default: the first order column); it only decides which range a row
+    falls in.  With ``groups``, numbering restarts at ``start`` in each group;
+    the offsets table then has one row per (group, range), so the number of
+    groups must stay small.
     """
     spark = df.sparkSession
     n_ranges = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -47,12 +51,12 @@ def dense_sequence(
         bounds = []
     splits = [float("-inf"), *bounds, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET).transform(keyed)
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
-    in_range = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc() for c in order_cols])
+    counts = bucketed.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, _BUCKET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    in_range = Window.partitionBy(*groups, _BUCKET).orderBy(*[F.col(c).asc() for c in order_cols])
     return (
-        bucketed.join(F.broadcast(offsets), _BUCKET)
+        bucketed.join(F.broadcast(offsets), [*groups, _BUCKET])
         .withColumn(out_col, (F.row_number().over(in_range) + F.col(_OFFSET) + F.lit(start - 1)).cast("long"))
         .drop(_KEY, _BUCKET, _OFFSET)
     )
