@@ -15,12 +15,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack import config
+from ontrack import config, schemas
 from ontrack.functions import delivery
+from ontrack.functions.times import utc_wall_clock
 from ontrack.operators.audit import row_counts
+from ontrack.operators import sketches
 from ontrack.operators.dedup import first_per_key
 from ontrack.plans import evaluation, features, importance, kpis, modeling, quality, reports, staging, warehouse
-from ontrack.sources import fs, versioned
+from ontrack.sources import appends, csv_feed, fs, upsert, versioned
 from ontrack.sources.tables import FEED, read_feed, read_holdout_scores, read_score_requests, table_path
 
 
@@ -468,3 +470,60 @@ def analyze_model_costs(spark: SparkSession, data_dir: str, root: str) -> DataFr
 
 def analyze_model_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_model_costs(spark, data_dir, trained_root(spark, data_dir))
+
+
+# -- sources and sinks -------------------------------------------------------------------------
+
+def csv_feed_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed as headed Latin-1 CSV under a new folder and read it back with the feed schema."""
+    path = config.fresh_dir(spark, "csv_feed")
+    csv_feed.write_csv(read_feed(spark, data_dir), path)
+    return csv_feed.read_csv(spark, path, schemas.RAW_FEED)
+
+
+def _extraction_years(df: DataFrame) -> list[int]:
+    """The distinct extraction years (a handful of values) that split the feed into increments."""
+    return sorted(r[0] for r in df.select(F.year(utc_wall_clock("extracted_at"))).distinct().collect())
+
+
+def table_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the staged feed to a new table one extraction year at a time; the table afterwards."""
+    st = staged(spark, data_dir)
+    root = config.fresh_dir(spark, "appended_feed")
+    for year in _extraction_years(st):
+        appends.append_batch(spark, root, st.where(F.year(utc_wall_clock("extracted_at")) == year), f"y{year}")
+    return appends.read_table(spark, root, schemas.STAGED)
+
+
+UPSERT_KEYS = ["order_item_id"]
+UPSERT_VERSION = ["extracted_at", "src_pos"]
+
+
+def fact_upsert_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged feed into a keyed table in yearly increments; each line at its latest version."""
+    st = staged(spark, data_dir)
+    root = config.fresh_dir(spark, "fact_latest")
+    for year in _extraction_years(st):
+        increment = st.where(F.year(utc_wall_clock("extracted_at")) == year)
+        upsert.merge_increment(spark, root, increment, UPSERT_KEYS, UPSERT_VERSION, f"y{year}")
+    return upsert.read_latest(spark, root, schemas.STAGED, UPSERT_KEYS, UPSERT_VERSION)
+
+
+# -- approximate aggregates --------------------------------------------------------------------
+
+def approx_distinct_by_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct(
+        read_feed(spark, data_dir), ["market"], {"approx_customers": "customer_id", "approx_orders": "order_id"})
+
+
+def approx_delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = fact_lines(spark, data_dir).where(F.col("shipping_mode_name").isNotNull())
+    q = sketches.approx_quantiles(
+        lines.withColumn("delay", delivery.delay_days()), ["shipping_mode_name"], "delay",
+        {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99})
+    return q.select("shipping_mode_name", F.col("n").alias("lines"), "p50_delay", "p90_delay", "p99_delay")
+
+
+def frequent_products_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least 1.5% of feed rows: every product above 2% and none below 1%."""
+    return sketches.heavy_hitters(read_feed(spark, data_dir).select("product_card_id"), "product_card_id", 0.015)
