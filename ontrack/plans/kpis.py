@@ -86,6 +86,11 @@ def mode_scorecard(lines: DataFrame) -> DataFrame:
             F.count("order_item_profit_ratio").alias("ratio_n"),
         )
     )
+    return scorecard_from_sums(agg)
+
+
+def scorecard_from_sums(agg: DataFrame) -> DataFrame:
+    """Final mode scorecard from per-mode sums (also used to combine streamed partial sums)."""
     return agg.select(
         "shipping_mode_name",
         F.col("n").cast("long").alias("volume"),
