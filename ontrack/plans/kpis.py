@@ -19,7 +19,8 @@ from ontrack.functions.numeric import mean_rounded, pct, rounded_ratio
 from ontrack.functions.times import month_start
 from ontrack.operators.sequence import dense_sequence
 
-LINES = F.count(F.lit(1))
+def _lines_count() -> Column:
+    return F.count(F.lit(1))
 
 
 def _count_flag(flag: Column) -> Column:
@@ -41,7 +42,7 @@ def _with_parts(df: DataFrame) -> DataFrame:
 def kpi_summary(lines: DataFrame) -> DataFrame:
     """One row of headline KPIs over all lines; empty input gives counts 0 and NULL elsewhere."""
     agg = _with_parts(lines).agg(
-        LINES.alias("n"),
+        _lines_count().alias("n"),
         F.count_distinct("order_id").alias("orders"),
         _count_flag(F.col("is_otif")).alias("otif"),
         _count_flag(F.col("is_late")).alias("late"),
@@ -72,7 +73,7 @@ def mode_scorecard(lines: DataFrame) -> DataFrame:
         _with_parts(lines.where(F.col("shipping_mode_name").isNotNull()))
         .groupBy("shipping_mode_name")
         .agg(
-            LINES.alias("n"),
+            _lines_count().alias("n"),
             _count_flag(F.col("is_on_time")).alias("on_time"),
             F.sum(F.col(d.REAL).cast("long")).alias("real_sum"),
             F.count(d.REAL).alias("real_n"),
@@ -107,7 +108,7 @@ def scorecard_from_sums(agg: DataFrame) -> DataFrame:
 def market_performance(lines: DataFrame) -> DataFrame:
     """Per market of the order place: volume, OTIF, mean delay, sales, profit, margin."""
     agg = _with_parts(lines).groupBy("market").agg(
-        LINES.alias("n"),
+        _lines_count().alias("n"),
         _count_flag(F.col("is_otif")).alias("otif"),
         F.sum(F.col("delay_days").cast("long")).alias("delay_sum"),
         F.count("delay_days").alias("delay_n"),
@@ -138,7 +139,7 @@ def category_demand_monthly(lines: DataFrame) -> DataFrame:
         F.date_format("order_date", "MMMM").alias("month_name"),
         "category_name",
     ).agg(
-        LINES.alias("order_lines"),
+        _lines_count().alias("order_lines"),
         F.sum(F.col("order_item_quantity").cast("long")).alias("units_sold"),
         F.sum("sales").cast("decimal(22,2)").alias("sales"),
         F.sum("order_profit_per_order").cast("decimal(22,2)").alias("profit"),
@@ -154,7 +155,7 @@ def route_stats(lines: DataFrame) -> DataFrame:
     agg = _with_parts(lines).groupBy(
         F.col("market").alias("origin_market"), F.col("customer_country").alias("destination_country")
     ).agg(
-        LINES.alias("n"),
+        _lines_count().alias("n"),
         F.sum(F.col("delay_days").cast("long")).alias("delay_sum"),
         F.count("delay_days").alias("delay_n"),
         _count_flag(F.col("is_late")).alias("late"),
@@ -167,13 +168,15 @@ def route_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-ROUTE_ORDER = [F.desc_nulls_last("avg_delay_days"), F.asc_nulls_first("origin_market"),
-               F.asc_nulls_first("destination_country")]
+def route_order() -> list[Column]:
+    """Worst mean delay first (NULL last), then origin and destination."""
+    return [F.desc_nulls_last("avg_delay_days"), F.asc_nulls_first("origin_market"),
+            F.asc_nulls_first("destination_country")]
 
 
 def problem_routes(lines: DataFrame, min_support: int = 50, limit: int = 20) -> DataFrame:
     """The ``limit`` routes with the highest rounded mean delay among routes with enough lines."""
-    return route_stats(lines).where(F.col("shipment_count") >= min_support).orderBy(*ROUTE_ORDER).limit(limit)
+    return route_stats(lines).where(F.col("shipment_count") >= min_support).orderBy(*route_order()).limit(limit)
 
 
 def segment_profitability(lines: DataFrame) -> DataFrame:
@@ -184,7 +187,7 @@ def segment_profitability(lines: DataFrame) -> DataFrame:
     """
     with_seg = _with_parts(lines).withColumnRenamed("customer_segment", "_segment")
     agg = with_seg.groupBy(F.col("_segment").alias("customer_segment")).agg(
-        LINES.alias("n"),
+        _lines_count().alias("n"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("sales").alias("sales"),
@@ -209,7 +212,7 @@ def monthly_delivery_trend(lines: DataFrame) -> DataFrame:
         _with_parts(lines.where(F.col("order_date").isNotNull()))
         .groupBy(month_start("order_date").alias("period"))
         .agg(
-            LINES.alias("n"),
+            _lines_count().alias("n"),
             F.count_distinct("order_id").alias("orders"),
             _count_flag(F.col("is_otif")).alias("otif"),
             _count_flag(F.col("is_late")).alias("late"),
@@ -239,7 +242,7 @@ def mode_market_matrix(lines: DataFrame) -> DataFrame:
         _with_parts(lines.where(F.col("shipping_mode_name").isNotNull()))
         .groupBy("shipping_mode_name", "market")
         .agg(
-            LINES.alias("n"),
+            _lines_count().alias("n"),
             _count_flag(F.col("is_on_time")).alias("on_time"),
             _count_flag(F.col("is_otif")).alias("otif"),
             _count_flag(F.col("is_late")).alias("late"),
@@ -260,7 +263,7 @@ def mode_market_matrix(lines: DataFrame) -> DataFrame:
 def customer_delivery_profile(lines: DataFrame) -> DataFrame:
     """Per customer: lines, orders, late share, sales, profit, first and last order time."""
     agg = _with_parts(lines).groupBy("customer_id").agg(
-        LINES.alias("n"),
+        _lines_count().alias("n"),
         F.count_distinct("order_id").alias("orders"),
         _count_flag(F.col("is_late")).alias("late"),
         F.sum("sales").alias("sales"),
@@ -287,7 +290,7 @@ def product_delay_ranking(lines: DataFrame, product_names: DataFrame, min_lines:
     funnelled through one task.
     """
     agg = _with_parts(lines).groupBy("product_card_id").agg(
-        LINES.alias("n"),
+        _lines_count().alias("n"),
         _count_flag(F.col("is_late")).alias("late"),
         F.sum(F.col("delay_days").cast("long")).alias("delay_sum"),
         F.count("delay_days").alias("delay_n"),

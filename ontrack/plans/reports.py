@@ -19,14 +19,16 @@ VIEW_NAMES = {
 }
 
 # How each view is ordered; files do not keep row order, so readers sort again.
-VIEW_ORDER = {
-    "vw_kpi_summary": [],
-    "vw_shipping_mode_scorecard": [F.desc("volume"), F.asc("shipping_mode_name")],
-    "vw_market_performance": [F.desc("volume"), F.asc_nulls_last("market")],
-    "vw_category_demand_monthly": ["year", "month_number", F.desc("sales"), F.asc_nulls_first("category_name")],
-    "vw_top_problem_routes": kpis.ROUTE_ORDER,
-    "vw_customer_segment_profitability": [F.desc_nulls_last("total_profit"), F.asc_nulls_first("customer_segment")],
-}
+def view_order(name: str) -> list:
+    orders = {
+        "vw_kpi_summary": [],
+        "vw_shipping_mode_scorecard": [F.desc("volume"), F.asc("shipping_mode_name")],
+        "vw_market_performance": [F.desc("volume"), F.asc_nulls_last("market")],
+        "vw_category_demand_monthly": ["year", "month_number", F.desc("sales"), F.asc_nulls_first("category_name")],
+        "vw_top_problem_routes": kpis.route_order(),
+        "vw_customer_segment_profitability": [F.desc_nulls_last("total_profit"), F.asc_nulls_first("customer_segment")],
+    }
+    return orders[name]
 
 DOMAINS = ["shipping_modes", "segments", "categories", "markets", "payment_types"]
 
@@ -151,8 +153,8 @@ def top_category_trend(category_monthly: DataFrame, top_n: int = 8) -> DataFrame
 
 def worst_routes(route_stats: DataFrame, min_support: int = 50, limit: int = 15) -> DataFrame:
     """The first ``limit`` problem routes, ranked and labelled ``origin → destination``."""
-    top = route_stats.where(F.col("shipment_count") >= min_support).orderBy(*kpis.ROUTE_ORDER).limit(limit)
-    w = Window.orderBy(*kpis.ROUTE_ORDER)
+    top = route_stats.where(F.col("shipment_count") >= min_support).orderBy(*kpis.route_order()).limit(limit)
+    w = Window.orderBy(*kpis.route_order())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         F.concat("origin_market", F.lit(" → "), "destination_country").alias("route"),
@@ -193,8 +195,8 @@ def export_snapshots(spark: SparkSession, views: dict[str, DataFrame], values: D
 
 def scan_view(spark: SparkSession, name: str, source: str = "live", snapshot_root: str | None = None) -> DataFrame:
     """A view's rows, live from the registered view or from the newest snapshot, in the view's order."""
-    if name not in VIEW_ORDER:
-        raise ValueError(f"unknown view {name!r}; known views: {sorted(VIEW_ORDER)}")
+    if name not in VIEW_NAMES:
+        raise ValueError(f"unknown view {name!r}; known views: {sorted(VIEW_NAMES)}")
     if source == "live":
         df = spark.table(name)
     elif source == "snapshot":
@@ -204,5 +206,5 @@ def scan_view(spark: SparkSession, name: str, source: str = "live", snapshot_roo
         df = spark.read.parquet(f"{folder}/{name}")
     else:
         raise ValueError("source must be 'live' or 'snapshot'")
-    order = VIEW_ORDER[name]
+    order = view_order(name)
     return df.orderBy(*order) if order else df

@@ -40,8 +40,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Whole content of a small text file."""
-    return spark.read.text(path, wholetext=True).first()[0]
+    """Whole content of a small text file (read directly, without a Spark job)."""
+    p, fs = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def signature(spark: SparkSession, path: str) -> str:

@@ -32,7 +32,7 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, keys: Sequen
     parts = appends.read_table(spark, f"{root}/increments", schema)
     base = versioned.latest(f"{root}/base", spark)
     if base is not None:
-        covered = set(fs.read_text(spark, f"{base}/_covers").split())
+        covered = set(fs.read_text(spark, f"{base}/covers.txt").split())
         names = [n for n in appends.committed_batches(spark, f"{root}/increments") if n not in covered]
         parts = spark.read.schema(schema).parquet(f"{base}/rows")
         if names:
@@ -48,5 +48,5 @@ def compact(spark: SparkSession, root: str, schema: StructType, keys: Sequence[s
     current = read_latest(spark, root, schema, keys, version_cols)
     version, folder = versioned.new_version(f"{root}/base")
     current.write.mode("errorifexists").parquet(f"{folder}/rows")
-    fs.create_text(spark, f"{folder}/_covers", "\n".join(names))
+    fs.create_text(spark, f"{folder}/covers.txt", "\n".join(names))
     versioned.publish(spark, f"{root}/base", version)
