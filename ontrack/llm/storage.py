@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ontrack.config import fresh_dir
 from ontrack.sources.tables import table_path
@@ -22,3 +27,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, "llm", name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hinted(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``rows`` rows.
+
+    A larger one is left to a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key`` in a stream that is sorted by it."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        borders = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, end in zip(borders, borders[1:], strict=False):
+            if start == end:
+                continue
+            if held and keys[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = keys[start]
+    if held:
+        yield pa.Table.from_batches(held)
