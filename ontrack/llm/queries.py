@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack.llm import chat, jaccard, secrets, token_counts, wavelet
+from ontrack.llm import chat, jaccard, secrets, token_counts, vectors, wavelet
 from ontrack.llm.storage import read
 from ontrack.llm.vocabulary import tokenizer_file
 
@@ -62,3 +62,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links between sets of three-word shingles that overlap by 90 %."""
     return jaccard.similar_documents(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by links at a cosine of 0.95 or more."""
+    return vectors.near_vectors(read(spark, data_dir, "embeddings"))
