@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack.llm import chat, jaccard, secrets, token_counts, vectors, wavelet
+from ontrack.llm import chat, credentials, jaccard, leaks, mixing, quality, token_counts, vectors, wavelet
 from ontrack.llm.storage import read
 from ontrack.llm.vocabulary import tokenizer_file
 
@@ -44,7 +44,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of likely credentials in each document, with counts and a checksum of those of known shape."""
-    found = secrets.find_secrets(read(spark, data_dir, "documents"))
+    found = credentials.find_secrets(read(spark, data_dir, "documents"))
     known = F.filter("spans", lambda s: s["kind"] != "entropy")
 
     def listed(spans: Column) -> Column:
@@ -67,3 +67,26 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings grouped by links at a cosine of 0.95 or more."""
     return vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items of which it holds a passage, and where."""
+    docs = read(spark, data_dir, "documents")
+    found = leaks.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    return docs.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left").select(
+        "doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance in a sample with balanced sources, languages and topics, and whether it is drawn."""
+    drawn = mixing.sampling_weights(read(spark, data_dir, "documents"))
+    return drawn.select("row.doc_id", "row.source", "row.lang", "topic", "n_words", "probability", "kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores learned from four fifths of the labels; the other fifth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scored = quality.score_quality(read(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
