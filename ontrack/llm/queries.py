@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack.llm import chat, credentials, jaccard, leaks, mixing, quality, token_counts, vectors, wavelet
+from ontrack.llm import chat, credentials, jaccard, leaks, mixing, quality, repeats, token_counts, vectors, wavelet
 from ontrack.llm.storage import read
 from ontrack.llm.vocabulary import tokenizer_file
 
@@ -90,3 +90,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").where(~held_out)
     scored = quality.score_quality(read(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any passage of 200 bytes that occurs twice."""
+    cut = repeats.cut_repeats(read(spark, data_dir, "documents"), keep_first=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

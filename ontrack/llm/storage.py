@@ -54,3 +54,20 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             last = keys[start]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """A stream sorted by ``key`` in tables that each hold all rows of their keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key).to_numpy()
+        border = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if border or (held and held[-1].column(key)[-1].as_py() != keys[0]):
+            done = [*held, batch.slice(0, border)]
+            yield pa.Table.from_batches(done)
+            held = []
+        held.append(batch.slice(border))
+    if held:
+        yield pa.Table.from_batches(held)
