@@ -9,6 +9,7 @@ merges, and no identifier is looked up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -81,6 +82,12 @@ class _Counts(dict):
         return count
 
 
+@lru_cache(maxsize=1)
+def _counts(spec: str) -> _Counts:
+    """One memory for each Python worker, so that later tasks know the chunks of earlier ones."""
+    return _Counts(spec)
+
+
 def count_tokens(docs: DataFrame, spec: str, *, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of each document's whole text under the vocabulary file content ``spec``.
 
@@ -92,7 +99,7 @@ def count_tokens(docs: DataFrame, spec: str, *, limit: int = 2048) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Counts(shared.value)
+        known = _counts(shared.value)
         for batch in batches:
             if len(known) > _REMEMBERED:
                 known.clear()
