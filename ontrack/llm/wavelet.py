@@ -12,6 +12,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ _MAGIC = b"WMX1"
 _HEAD = struct.Struct("<4sBQ")
 _BLOCK = 64  # bytes of a plane between two stored counts
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
-_REMEMBERED = 500_000
+_REMEMBERED = 1_200_000
 _SHARD_TOKENS = 1 << 21
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<int>, matrix binary"
@@ -128,40 +129,51 @@ class WaveletMatrix:
 class _Encoder(dict):
     """Token ids of texts; each different chunk goes through the vocabulary's model once."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, end_id: int):
         super().__init__()
-        self._pieces = Pieces(spec)
+        self._pieces, self._end_id = Pieces(spec), end_id
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
-        self._ids, self._ends = array("I"), array("q", [0])
+        self._ids, self._ends = array("I", [self._end_id]), array("q", [0, 1])  # chunk 0 is a text's end
 
     def __missing__(self, chunk: str) -> int:
-        model = self._pieces.tokenizer.model
+        found: list[int] = []
         for piece in self._pieces.split(chunk):
-            self._ids.extend([piece] if isinstance(piece, int) else [t.id for t in model.tokenize(piece)])
+            if isinstance(piece, int):
+                found.append(piece)
+            elif piece != chunk and piece.isascii() and piece.isalpha():  # a chunk too, such as a word before its comma
+                known = self[piece]
+                found.extend(self._ids[self._ends[known] : self._ends[known + 1]])
+            else:
+                found.extend([t.id for t in self._pieces.tokenizer.model.tokenize(piece)])
+        self._ids.extend(found)
         self._ends.append(len(self._ids))
         self[chunk] = code = len(self._ends) - 2
         return code
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, ``end_id`` after each text, and the number of ids of each text."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, the end id after each text, and the number of ids of each text."""
         if len(self) > _REMEMBERED:
             self._reset()
-        codes, sizes = array("i"), []
+        found, sizes = array("q"), [0]
         for text in texts:
-            codes.extend(map(self.__getitem__, chunks(text)))
-            codes.append(-1)
-            sizes.append(len(codes))
-        codes = np.array(codes, np.int64)
-        ids = np.append(np.array(self._ids, np.uint32), np.uint32(end_id))
-        ends = np.array(self._ends)
-        starts = np.append(ends[:-1], len(ids) - 1)[codes]
-        lengths = np.append(np.diff(ends), 1)[codes]
+            found.extend(map(self.__getitem__, chunks(text)))
+            found.append(0)
+            sizes.append(len(found))
+        codes, ends = np.frombuffer(found, np.int64), np.frombuffer(self._ends, np.int64)
+        starts = ends[codes]
+        lengths = ends[codes + 1] - starts
         before = np.concatenate(([0], np.cumsum(lengths)))
-        flat = ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
-        return flat, np.diff(before[np.array([0, *sizes])])
+        flat = np.frombuffer(self._ids, np.uint32)[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
+        return flat, np.diff(before[sizes])
+
+
+@lru_cache(maxsize=1)
+def _encoder(spec: str, end_id: int) -> _Encoder:
+    """One encoder for each Python worker, so that later tasks know the chunks of earlier ones."""
+    return _Encoder(spec, end_id)
 
 
 def write_tokens(docs: DataFrame, spec: str, *, end_id: int = 2, shard_tokens: int = _SHARD_TOKENS) -> str:
@@ -177,7 +189,7 @@ def write_tokens(docs: DataFrame, spec: str, *, end_id: int = 2, shard_tokens: i
     shared = spark.sparkContext.broadcast(spec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, encoder = TaskContext.get().partitionId(), 0, _Encoder(shared.value)
+        part, shard, encoder = TaskContext.get().partitionId(), 0, _encoder(shared.value, end_id)
         ids: list[np.ndarray] = []
         lengths: list[int] = []
         names: list[int | None] = []
@@ -193,7 +205,7 @@ def write_tokens(docs: DataFrame, spec: str, *, end_id: int = 2, shard_tokens: i
         for batch in batches:
             for start in range(0, len(batch), 256):
                 some = batch.slice(start, 256)
-                flat, sizes = encoder.encode(some.column("text").to_pylist(), end_id)
+                flat, sizes = encoder.encode(some.column("text").to_pylist())
                 if held and held + len(flat) > shard_tokens:
                     yield row()
                     shard, held, ids, lengths, names = shard + 1, 0, [], [], []
