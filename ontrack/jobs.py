@@ -154,20 +154,22 @@ def _first_customer_rows(st: DataFrame) -> DataFrame:
     return first_per_key(st.select("customer_id", "customer_segment", "src_pos"), ["customer_id"], ["src_pos"])
 
 
-def member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact lines whose category and segment are those of their product and customer members."""
+def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines whose category is that of their product member."""
     st = staged(spark, data_dir)
     products = _first_product_rows(st).select("product_card_id", "category_name")
+    return warehouse.fact_lines(st).drop("category_name").join(products, "product_card_id", "left")
+
+
+def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines whose segment is that of their customer member."""
+    st = staged(spark, data_dir)
     customers = _first_customer_rows(st).select("customer_id", "customer_segment")
-    return (
-        warehouse.fact_lines(st).drop("category_name", "customer_segment")
-        .join(products, "product_card_id", "left")
-        .join(customers, "customer_id", "left")
-    )
+    return warehouse.fact_lines(st).drop("customer_segment").join(customers, "customer_id", "left")
 
 
 def category_demand_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.category_demand_monthly(member_lines(spark, data_dir))
+    return kpis.category_demand_monthly(product_lines(spark, data_dir))
 
 
 def problem_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +177,7 @@ def problem_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profitability_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.segment_profitability(member_lines(spark, data_dir))
+    return kpis.segment_profitability(customer_lines(spark, data_dir))
 
 
 def monthly_delivery_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +206,7 @@ def domain_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_category_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_category_trend(kpis.category_demand_monthly(member_lines(spark, data_dir)))
+    return reports.top_category_trend(kpis.category_demand_monthly(product_lines(spark, data_dir)))
 
 
 def worst_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +256,12 @@ def domains_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- feed quality ------------------------------------------------------------------------------
 
 def feed_validation_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine(read_feed(spark, data_dir))
+    """Write clean rows and quarantined rows (with their reasons) to a new folder; the quarantine read back."""
+    raw = read_feed(spark, data_dir)
+    out = config.fresh_dir(spark, "feed_validation")
+    quality.clean_rows(raw).write.mode("errorifexists").parquet(f"{out}/clean")
+    quality.quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,13 +366,17 @@ def risk_band_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.risk_band_summary(read_holdout_scores(spark, data_dir))
 
 
+def cutoff_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.cutoff_summary(read_holdout_scores(spark, data_dir))
+
+
 def metrics_report_job(spark: SparkSession, data_dir: str, run_at: _dt.datetime | None = None) -> DataFrame:
     """The report of the hold-out models, also written as JSON under a new folder."""
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
     report = evaluation.metrics_report(read_holdout_scores(spark, data_dir), run_at)
     path = config.fresh_dir(spark, "metrics_report")
     evaluation.write_metrics_report(report, path)
-    return spark.read.schema(report.schema).json(path).orderBy("model_name")
+    return evaluation.read_metrics_report(spark, path, report.schema).orderBy("model_name")
 
 
 # -- training, persistence and scoring ---------------------------------------------------------
@@ -459,7 +470,7 @@ def analyze_model_costs(spark: SparkSession, data_dir: str, root: str) -> DataFr
     name, model = modeling.load_selected(spark, root)
     test = test_rows(spark, data_dir)
     scored = evaluation.scored_rows(
-        modeling.score(model, test, ["order_item_id", "is_late"]).withColumn("model_name", F.lit(name)))
+        modeling.score(model, test, ["order_item_id", "is_late"]).withColumn("model_name", F.lit(name)), rounded=False)
     sweep = evaluation.sweep(scored)
     out = config.fresh_dir(spark, "analysis")
     sweep.write.mode("errorifexists").parquet(f"{out}/cost_sweep")
@@ -486,12 +497,18 @@ def _extraction_years(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(F.year(utc_wall_clock("extracted_at"))).distinct().collect())
 
 
+def _extracted_in(df: DataFrame, year: int) -> DataFrame:
+    """Rows extracted in a UTC year, as a plain range that the file scan can use."""
+    start, end = (_dt.datetime(y, 1, 1, tzinfo=_dt.timezone.utc) for y in (year, year + 1))
+    return df.where((F.col("extracted_at") >= F.lit(start)) & (F.col("extracted_at") < F.lit(end)))
+
+
 def table_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged feed to a new table one extraction year at a time; the table afterwards."""
     st = staged(spark, data_dir)
     root = config.fresh_dir(spark, "appended_feed")
     for year in _extraction_years(st):
-        appends.append_batch(spark, root, st.where(F.year(utc_wall_clock("extracted_at")) == year), f"y{year}")
+        appends.append_batch(spark, root, _extracted_in(st, year), f"y{year}")
     return appends.read_table(spark, root, schemas.STAGED)
 
 
@@ -504,7 +521,7 @@ def fact_upsert_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     st = staged(spark, data_dir)
     root = config.fresh_dir(spark, "fact_latest")
     for year in _extraction_years(st):
-        increment = st.where(F.year(utc_wall_clock("extracted_at")) == year)
+        increment = _extracted_in(st, year)
         upsert.merge_increment(spark, root, increment, UPSERT_KEYS, UPSERT_VERSION, f"y{year}")
     return upsert.read_latest(spark, root, schemas.STAGED, UPSERT_KEYS, UPSERT_VERSION)
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontrack.operators.sequence import in_ranges
+
 
 def score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
     """Positives and negatives per (groups, score), NULL scores left out."""
@@ -41,7 +42,7 @@ def negatives_below(counts: DataFrame, groups: Sequence[str], score: str, ranges
     if n > 1:
         row = keyed.select(F.percentile_approx("_s", [i / n for i in range(1, n)], 10_000)).first()
         bounds = sorted({b for b in (row[0] or []) if b is not None})
-    b = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_s", outputCol="_r").transform(keyed)
+    b = in_ranges(keyed, bounds, "_s", "_r")
     totals = b.groupBy(*groups, "_r").agg(F.sum("neg").alias("_range_neg"))
     prior = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_r", F.coalesce(F.sum("_range_neg").over(prior), F.lit(0)).alias("_off"))

@@ -19,6 +19,14 @@ from pyspark.sql import functions as F
 _KEY, _BUCKET, _COUNT, _OFFSET = "_seq_key", "_seq_bucket", "_seq_count", "_seq_offset"
 
 
+def in_ranges(df: DataFrame, bounds: list[float], key: str, out_col: str) -> DataFrame:
+    """Add the number of the range between ``bounds`` that ``key`` falls in; without bounds there is one range."""
+    if not bounds:
+        return df.withColumn(out_col, F.lit(0.0))
+    splits = [float("-inf"), *bounds, float("inf")]
+    return Bucketizer(splits=splits, inputCol=key, outputCol=out_col).transform(df)
+
+
 def dense_sequence(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -49,8 +57,7 @@ def dense_sequence(
         bounds = sorted({b for b in (row[0] or []) if b is not None})
     else:
         bounds = []
-    splits = [float("-inf"), *bounds, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET).transform(keyed)
+    bucketed = in_ranges(keyed, bounds, _KEY, _BUCKET)
     counts = bucketed.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, _BUCKET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))

@@ -14,6 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ontrack.functions.numeric import pct
 from ontrack.operators import ranking
@@ -27,14 +28,25 @@ FALSE_ALARM_COST = 25
 MISSED_LATE_COST = 150
 
 
+SUMMARY_GRID = list(range(30, 71, 5))
+REPORT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def hundredths(score: str | Column = "score") -> Column:
     c = F.col(score) if isinstance(score, str) else score
     return F.round(c * 100).cast("int")
 
 
-def scored_rows(df: DataFrame) -> DataFrame:
-    """Rows with a score, plus ``score_h`` in hundredths."""
-    return df.where(F.col("score").isNotNull()).withColumn("score_h", hundredths())
+def reached_hundredths(score: str | Column = "score") -> Column:
+    """The highest hundredth that an unrounded score reaches, so that 0.496 stays below 0.50."""
+    c = F.col(score) if isinstance(score, str) else score
+    near = F.round(c * 100)
+    return F.when(near / 100 > c, near - 1).otherwise(near).cast("int")
+
+
+def scored_rows(df: DataFrame, rounded: bool = True) -> DataFrame:
+    """Rows with a score, plus ``score_h`` in hundredths; ``rounded`` says that scores come with two decimals."""
+    return df.where(F.col("score").isNotNull()).withColumn("score_h", hundredths() if rounded else reached_hundredths())
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -156,6 +168,11 @@ def cost_sweep(holdout: DataFrame, cutoffs: list[int] = COST_GRID, false_alarm:
     )
 
 
+def cutoff_summary(holdout: DataFrame, cutoffs: list[int] = SUMMARY_GRID) -> DataFrame:
+    """Precision, recall, F1 and cost per model at a few round cutoffs."""
+    return cost_sweep(holdout, cutoffs).select(MODEL, "cutoff", "precision", "recall", "f1", "cost")
+
+
 def optimal_threshold_from_sweep(sw: DataFrame, base_h: int = 50, false_alarm: int = FALSE_ALARM_COST,
                                  missed_late: int = MISSED_LATE_COST, groups: list[str] = [MODEL]) -> DataFrame:
     """Cheapest cutoff (lowest on a tie) per group, against the grid cutoff nearest ``base_h``."""
@@ -180,7 +197,8 @@ def optimal_threshold(holdout: DataFrame, **kw) -> DataFrame:
 
 def select_model(auc: DataFrame, candidates: list[str] = CANDIDATE_ORDER) -> DataFrame:
     """The model with the highest AUC; the earlier candidate wins a tie; NULL AUC loses."""
-    order = F.coalesce(F.array_position(F.array(*[F.lit(c) for c in candidates]), F.col(MODEL)), F.lit(10**6))
+    place = F.array_position(F.array(*[F.lit(c) for c in candidates]), F.col(MODEL))  # 0 for an unlisted model
+    order = F.when(place > 0, place).otherwise(F.lit(10**6))
     ranked = auc.select(MODEL, "roc_auc", order.alias("_order"))
     return ranked.orderBy(F.desc_nulls_last("roc_auc"), "_order", MODEL).limit(1).select(MODEL, "roc_auc")
 
@@ -200,15 +218,18 @@ def risk_columns(prob: Column, late_at: float = 0.5, high_at: float = 0.7, moder
 
 
 def risk_bands(holdout: DataFrame, **cutoffs) -> DataFrame:
+    return _banded(holdout, **cutoffs).drop("is_late")
+
+
+def _banded(holdout: DataFrame, **cutoffs) -> DataFrame:
     s = holdout.where(F.col("score").isNotNull())
     cols = risk_columns(F.col("score"), exact_hundredths=True, **cutoffs)
     return s.select("order_item_id", MODEL, "score", cols["prediction"].alias("prediction"),
-                    cols["risk_level"].alias("risk_level"))
+                    cols["risk_level"].alias("risk_level"), "is_late")
 
 
 def risk_band_summary(holdout: DataFrame) -> DataFrame:
-    b = risk_bands(holdout).join(holdout.select("order_item_id", MODEL, "is_late"), ["order_item_id", MODEL])
-    agg = b.groupBy(MODEL, "risk_level", "prediction").agg(
+    agg = _banded(holdout).groupBy(MODEL, "risk_level", "prediction").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(F.col("is_late") == 1).cast("long").alias("late_rows"),
     )
@@ -233,4 +254,8 @@ def metrics_report(holdout: DataFrame, run_at: _dt.datetime, feature_count: int
 
 def write_metrics_report(report: DataFrame, path: str) -> None:
     """Write the metrics report as JSON lines under a new folder."""
-    report.coalesce(1).write.mode("errorifexists").json(path)
+    report.coalesce(1).write.mode("errorifexists").option("timestampFormat", REPORT_TIME).json(path)
+
+
+def read_metrics_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).option("timestampFormat", REPORT_TIME).json(path)

@@ -56,7 +56,7 @@ def fit_feature_transform(train: DataFrame) -> PipelineModel:
     encode = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}__ohe" for c in CATEGORICAL_FEATURES],
-        handleInvalid="keep", dropLast=True,
+        dropLast=True,  # the last index stands for unseen values, which get no slot
     )
     assemble = VectorAssembler(
         inputCols=[f"{c}__z" for c in NUMERIC_FEATURES] + [f"{c}__ohe" for c in CATEGORICAL_FEATURES],
@@ -159,7 +159,7 @@ def train_and_save(spark: SparkSession, training: DataFrame, split: DataFrame, r
     report.withColumns({
         "feature_count": F.lit(len(CATEGORICAL_FEATURES) + len(NUMERIC_FEATURES)),
         "trained_at": F.lit(run_at).cast("timestamp"),
-    }).coalesce(1).write.mode("errorifexists").json(f"{folder}/metrics")
+    }).coalesce(1).write.mode("errorifexists").option("timestampFormat", evaluation.REPORT_TIME).json(f"{folder}/metrics")
     fs.create_text(spark, f"{folder}/selected", best["model_name"])
     versioned.publish(spark, root, version)
     return spark.read.schema(

@@ -7,6 +7,8 @@ overwrites: published state only ever grows by new, uniquely named files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -50,7 +52,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder's top entry, to tell inputs apart."""
+    """Digest of every file under ``path`` (name, length, modification time): new or changed files change it."""
     p, fs = _path(spark, path)
-    status = fs.getFileStatus(p)
-    return f"{status.getLen()}-{status.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode("utf-8")).hexdigest()
