@@ -25,7 +25,7 @@ from ontrack.llm.storage import hinted, stored, whole_groups
 _ANCHOR = 50
 _STRETCH = 76  # windows of an anchor that are handled together
 _SLICES, _SLICE_BITS = 64, 21  # anchors are counted in 2**27 cells, whatever the corpus
-_POPULAR = 500
+_POPULAR = 5000
 _PIECE = 1 << 20
 _UP, _DOWN = _powers(_BASE, _PIECE), _powers(_INVERSE, _PIECE)
 
@@ -188,43 +188,47 @@ def _stretches(texts: DataFrame, length: int, anchors: tuple[bytes, bytes]) -> D
     return texts.mapInArrow(cut, "core long, mark long, first long, key long, start long, n long, passage binary")
 
 
-def _copied(stretches: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Windows (low to high, exclusive) of stretches that are copies, and for which occurrences that holds."""
+def _copied(stretches: DataFrame, passages: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Windows (low to high, exclusive) of stretches that are copies, and for which occurrences that holds.
+
+    ``stretches`` comes without its text.  Equal stretches are counted first;
+    ``passages``, the same rows with their text, is read only where different
+    stretches share a core.
+    """
     place = F.min(F.struct("first", "key", "start")).alias("place")
-    different = stretches.groupBy("core", "mark").agg(
+    equal = stretches.groupBy("core", "mark").agg(place, F.count("*").alias("copies"), F.first("n").alias("high"))
+    equal = equal.where("copies > 1").select(
+        "core", "mark", "place", F.lit(0).cast("long").alias("low"), "high", F.lit(2 if keep_first else 0).alias("who")
+    )
+    mixed_cores = stretches.groupBy("core").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a <> b").select("core")
+    some = passages.join(hinted(stored(mixed_cores, "cores"), 2_000_000), "core")
+    different = some.groupBy("core", "mark").agg(
         place, F.count("*").alias("copies"), F.first("n").alias("n"), F.first("passage").alias("passage")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "core"):
-            core, n, copies = (table[c].to_numpy() for c in ("core", "n", "copies"))
-            sizes = np.diff(np.append(np.flatnonzero(np.diff(core, prepend=core[0] - 1) != 0), len(core)))
-            rows = np.flatnonzero((copies > 1))
-            low, high, who = np.zeros(len(rows), np.int64), n[rows], np.full(len(rows), 2 if keep_first else 0)
-            several = np.flatnonzero((np.repeat(sizes, sizes) > 1) & table["passage"].is_valid().to_numpy())
-            if len(several):
-                passages = table["passage"].take(pa.array(several)).to_pylist()
-                lengths = np.array([len(p) for p in passages])
-                begin = np.cumsum(lengths) - lengths
-                row = np.repeat(np.arange(len(several)), n[several])
-                window = np.arange(len(row)) - np.repeat(np.cumsum(n[several]) - n[several], n[several])
-                later, any_ = later_copies(np.frombuffer(b"".join(passages), np.uint8), begin[row] + window, length)
-                found = np.flatnonzero(later if keep_first else any_ & (copies[several][row] == 1))
-                edge = (np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0)
-                first = found[edge]
-                last = found[np.append(np.flatnonzero(edge)[1:], len(found)) - 1] if len(found) else first
-                rows = np.append(rows, several[row[first]])
-                low, high = np.append(low, window[first]), np.append(high, window[last] + 1)
-                who = np.append(who, np.full(len(first), 1 if keep_first else 0))
-            out = table.select(["core", "mark", "place"]).take(pa.array(rows)).combine_chunks()
-            columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in out.columns]
+            n, copies = (table[c].to_numpy() for c in ("n", "copies"))
+            passages = table["passage"].to_pylist()
+            lengths = np.array([len(p) for p in passages])
+            begin = np.cumsum(lengths) - lengths
+            row = np.repeat(np.arange(len(n)), n)
+            window = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            later, any_ = later_copies(np.frombuffer(b"".join(passages), np.uint8), begin[row] + window, length)
+            found = np.flatnonzero(later if keep_first else any_ & (copies[row] == 1))
+            edge = (np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0)
+            first, last = found[edge], found[np.append(edge[1:], True)] if len(found) else found
+            rows = table.select(["core", "mark", "place"]).take(pa.array(row[first])).combine_chunks()
+            columns = [c.chunk(0) if c.num_chunks else pa.array([], c.type) for c in rows.columns]
+            who = np.full(len(first), 1 if keep_first else 0, np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(low), pa.array(high), pa.array(who, pa.int32())], ["core", "mark", "place", "low", "high", "who"]
+                [*columns, pa.array(window[first]), pa.array(window[last] + 1), pa.array(who)],
+                ["core", "mark", "place", "low", "high", "who"],
             )
 
     ordered = different.repartition("core").sortWithinPartitions("core", "place")
     kind = "core long, mark long, place struct<first:long,key:long,start:long>, low long, high long, who int"
-    return ordered.mapInArrow(compare, kind)
+    return equal.union(ordered.mapInArrow(compare, kind))
 
 
 def cut_repeats(docs: DataFrame, *, length: int = 200, keep_first: bool = True) -> DataFrame:
@@ -242,10 +246,11 @@ def cut_repeats(docs: DataFrame, *, length: int = 200, keep_first: bool = True)
     texts = stored(long_.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "texts")
     single = long_.join(hinted(texts, 2_000_000), "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
     single = single.select("key", F.coalesce("first", F.lit(-1)).alias("first"), "text")
-    stretches = _stretches(single, length, _repeated_anchors(single, length))
-    copied = stored(_copied(stretches, length, keep_first), "copied")
+    passages = _stretches(single, length, _repeated_anchors(single, length))
+    stretches = stored(passages.drop("passage"), "stretches")
+    copied = stored(_copied(stretches, passages, length, keep_first), "copied")
     here = F.struct("first", "key", "start") == F.col("place")
-    spans = stretches.drop("passage").join(hinted(copied), ["core", "mark"])
+    spans = stretches.join(hinted(copied), ["core", "mark"])
     spans = spans.where((F.col("who") == 0) | ((F.col("who") == 1) == here)).groupBy("key").agg(
         F.collect_set(F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length - 1).alias("end"))).alias("spans")
     )
@@ -271,7 +276,7 @@ def cut_repeats(docs: DataFrame, *, length: int = 200, keep_first: bool = True)
                 ["doc_id", "n_bytes", "removed", "kept"],
             )
 
-    rows = whole.join(hinted(cuts), "key", "left").select(
+    rows = whole.join(hinted(cuts, 1_000_000, "1 + coalesce(size(spans), 0)"), "key", "left").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text",
         (F.coalesce(again, F.lit(False)) & (F.octet_length("text") >= length)).alias("again"), "spans",
     )

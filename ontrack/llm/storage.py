@@ -29,12 +29,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def hinted(df: DataFrame, rows: int = 500_000) -> DataFrame:
+def hinted(df: DataFrame, rows: int = 500_000, weight: str = "1") -> DataFrame:
     """``df``, a stored table of narrow rows, marked for broadcast if it has at most ``rows`` rows.
 
-    A larger one is left to a shuffle join.
+    A larger one is left to a shuffle join.  ``weight`` counts a row with an
+    array as several.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    total = df.agg(F.sum(F.expr(weight))).first()[0]
+    return F.broadcast(df) if (total or 0) <= rows else df
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
