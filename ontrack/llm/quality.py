@@ -123,7 +123,7 @@ def _solved(known: DataFrame, model: Classifier) -> np.ndarray:
 
 def fit(known: DataFrame, *, seed: int = 11) -> Classifier:
     """Fit on ``known``: doc_id, stats and label (0 or 1).  Without any row, every score is 0.5."""
-    n = len((known.select("stats").first() or [[0.0]])[0])
+    n = len(statistics(""))
     columns = [f(F.get("stats", F.lit(i))) for i in range(n) for f in (F.avg, F.stddev_pop)]
     moments = np.array([v or 0.0 for v in known.agg(*columns).first()])
     draw = np.random.default_rng(seed)
