@@ -38,11 +38,6 @@ def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact_lines(staged(spark, data_dir))
 
 
-def star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star as a plan straight from the feed (nothing written)."""
-    return warehouse.build_star(staged(spark, data_dir))
-
-
 def input_tag(spark: SparkSession, data_dir: str) -> str:
     """Tag of one input feed: its folder and the feed file's size and modification time."""
     return config.data_tag(data_dir + "#" + fs.signature(spark, table_path(data_dir, FEED)))
@@ -104,16 +99,14 @@ def dim_shipping_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star(spark, data_dir)["fact_orders"]
+    """The fact, with keys looked up in dimensions that are written to a new folder first."""
+    feed = staged(spark, data_dir)
+    return warehouse.fact_orders(feed, warehouse.write_dimensions(feed, config.fresh_dir(spark, "fact")))
 
 
 def constraint_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a freshly built star, written to a new folder so each table is computed once."""
-    folder = config.fresh_dir(spark, "audit")
-    built = star(spark, data_dir)
-    for name in warehouse.TABLE_ORDER:
-        built[name].write.parquet(f"{folder}/{name}")
-    return warehouse.constraint_audit(warehouse.read_star(spark, folder))
+    return warehouse.constraint_audit(warehouse.write_star(staged(spark, data_dir), config.fresh_dir(spark, "audit")))
 
 
 def row_count_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +212,7 @@ def markets_by_otif_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six KPI views over the published warehouse of this input."""
-    return reports.kpi_views(reports.star_lines(published_star(spark, data_dir)))
+    return reports.kpi_views(published_star(spark, data_dir))
 
 
 def publish_kpi_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +297,7 @@ def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.stratified_split(training_rows(spark, data_dir), seed=42)
+    return split_of(spark, data_dir)
 
 
 def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,19 +378,19 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return config.job_dir(spark, "models", input_tag(spark, data_dir))
 
 
-def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    training = training_rows(spark, data_dir)
-    return training, features.stratified_split(training, seed=seed)
+def split_of(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train or test for every delivered line; needs the fact alone."""
+    return features.stratified_split(features.late_label(published_star(spark, data_dir)["fact_orders"]), seed=seed)
 
 
 def test_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    training, split = split_rows(spark, data_dir, seed)
-    return training.join(split.where(F.col("split") == "test").select("order_item_id"), "order_item_id")
+    split = split_of(spark, data_dir, seed)
+    return training_rows(spark, data_dir).join(split.where(F.col("split") == "test").select("order_item_id"), "order_item_id")
 
 
 def train_late_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both candidates, evaluate on the test split, save the better one; metrics per candidate."""
-    training, split = split_rows(spark, data_dir)
+    training, split = training_rows(spark, data_dir), split_of(spark, data_dir)
     return modeling.train_and_save(spark, training, split, model_root(spark, data_dir))
 
 

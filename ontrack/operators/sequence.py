@@ -4,7 +4,8 @@ A window with no partition moves every row into a single task.  Instead the
 rows are cut into ranges of the ordering key (bounds from an approximate
 percentile, so ranges hold about the same number of rows), each range is
 counted, the few counts are accumulated into offsets, and rows are numbered
-inside their range plus the range's offset.  Only the range bounds reach the
+inside their range plus the range's offset.  The rows are written out first,
+so these three passes do not repeat the work behind them.  Only the range bounds reach the
 driver, and only the offsets table (one row per range) is broadcast.
 """
 
@@ -16,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontrack.sources.tables import written
+
 _KEY, _BUCKET, _COUNT, _OFFSET = "_seq_key", "_seq_bucket", "_seq_count", "_seq_offset"
 
 
@@ -50,7 +53,7 @@ def dense_sequence(
     spark = df.sparkSession
     n_ranges = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = (bucket_key if bucket_key is not None else F.col(order_cols[0])).cast("double")
-    keyed = df.withColumn(_KEY, key)
+    keyed = written(df.withColumn(_KEY, key), out_col)
     if n_ranges > 1:
         fractions = [i / n_ranges for i in range(1, n_ranges)]
         row = keyed.select(F.percentile_approx(_KEY, fractions, accuracy)).first()

@@ -1,12 +1,10 @@
 """Permutation importance: the drop in test ROC AUC when one raw feature is shuffled.
 
-For every (feature, repeat) the feature's values are permuted among the test
-rows by a seeded hash order; all copies are stacked into one DataFrame and
-scored in a single pass, so the work is spread over the cluster instead of
-looping on the driver.  Raw features are shuffled before encoding, so a
-categorical feature moves as one.  Row i (in key order) receives the value of
-the row at position i in the hash order of its (feature, repeat): two dense
-numberings and one equi-join, no single-task window.
+In each repeat the test rows are put in a seeded hash order, and the row at
+position i in key order gets the row at position i of that order as its donor:
+two dense numberings and one join.  Each pair then yields one copy per raw
+feature, with the donor's value in it, and all copies are scored in one pass.
+Raw features are shuffled before encoding, so a categorical one moves as one.
 """
 
 from __future__ import annotations
@@ -17,42 +15,24 @@ from pyspark.sql import functions as F
 
 from ontrack.operators import ranking
 from ontrack.operators.sequence import dense_sequence
+from ontrack.plans.features import split_hash
 from ontrack.plans.modeling import score
-from ontrack.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, RAW_FEATURES
-
-
-def _stack(test: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """One row per (test row, feature, repeat) holding that feature's value and a seeded hash."""
-    items = []
-    for f in RAW_FEATURES:
-        for r in range(repeats):
-            items.append(F.struct(
-                F.lit(f).alias("feature"), F.lit(r).alias("repeat"),
-                (F.col(f).cast("string") if f in CATEGORICAL_FEATURES else F.lit(None).cast("string")).alias("v_str"),
-                (F.col(f).cast("double") if f in NUMERIC_FEATURES else F.lit(None).cast("double")).alias("v_num"),
-                F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(f"{seed}:{f}:{r}"),
-                                                     F.col("order_item_id").cast("string"))), 1, 15), 16, 10)
-                .cast("long").alias("h"),
-            ))
-    return test.select("order_item_id", F.explode(F.array(*items)).alias("s")).select("order_item_id", "s.*")
+from ontrack.schemas import RAW_FEATURES
 
 
 def permuted_copies(test: DataFrame, repeats: int = 5, seed: int = 42) -> DataFrame:
     """All (feature, repeat) copies of the test rows with that one feature permuted."""
-    positions = dense_sequence(test.select("order_item_id"), ["order_item_id"], "_pos")
-    stacked = _stack(test, repeats, seed)
-    donors = dense_sequence(stacked, ["h", "order_item_id"], "_pos", groups=["feature", "repeat"])
-    receivers = (
-        stacked.select("order_item_id", "feature", "repeat")
-        .join(positions, "order_item_id")
-        .join(donors.select("feature", "repeat", "_pos", "v_str", "v_num"), ["feature", "repeat", "_pos"])
-    )
-    rows = receivers.join(test, "order_item_id")
-    replaced = {}
-    for f in RAW_FEATURES:
-        donor = F.col("v_str") if f in CATEGORICAL_FEATURES else F.col("v_num").cast(test.schema[f].dataType)
-        replaced[f] = F.when(F.col("feature") == f, donor).otherwise(F.col(f))
-    return rows.withColumns(replaced).drop("_pos", "v_str", "v_num")
+    receivers = dense_sequence(test, ["order_item_id"], "_pos")
+    draws = F.array(*[
+        F.struct(F.lit(r).alias("repeat"), split_hash(seed * 1000 + r).alias("h")) for r in range(repeats)
+    ])
+    shuffled = test.select("order_item_id", F.struct(*RAW_FEATURES).alias("donor"), F.inline(draws))
+    donors = dense_sequence(shuffled, ["h", "order_item_id"], "_pos", groups=["repeat"])
+    pairs = receivers.join(donors.select("repeat", "_pos", "donor"), "_pos")
+    copies = pairs.withColumn("feature", F.explode(F.array(*[F.lit(f) for f in RAW_FEATURES])))
+    return copies.withColumns({
+        f: F.when(F.col("feature") == f, F.col("donor")[f]).otherwise(F.col(f)) for f in RAW_FEATURES
+    }).drop("_pos", "donor")
 
 
 def permutation_importance(model: PipelineModel, test: DataFrame, repeats: int = 5, seed: int = 42,

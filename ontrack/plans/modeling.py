@@ -22,6 +22,7 @@ from ontrack.operators import ranking
 from ontrack.plans import evaluation, features
 from ontrack.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ontrack.sources import fs, versioned
+from ontrack.sources.tables import written
 
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
@@ -94,9 +95,8 @@ def boosted_estimator(max_iter: int = 250, seed: int = 42) -> GBTClassifier:
     )
 
 
-def fit_candidate(name: str, train: DataFrame, seed: int = 42) -> PipelineModel:
-    """Fit the feature transform and one candidate classifier on training rows only."""
-    transform = fit_feature_transform(train)
+def fit_candidate(name: str, train: DataFrame, transform: PipelineModel, seed: int = 42) -> PipelineModel:
+    """Fit one candidate classifier on training rows only, behind the feature transform fitted on them."""
     rows = with_class_weights(transform.transform(train))
     if name == LOGISTIC:
         clf = logistic_estimator(train.count()).fit(rows)
@@ -139,13 +139,14 @@ def train_and_save(spark: SparkSession, training: DataFrame, split: DataFrame, r
     published version under ``root``; returns one metrics row per candidate.
     """
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
-    rows = training.join(split.select("order_item_id", "split"), "order_item_id")
+    rows = written(training.join(split.select("order_item_id", "split"), "order_item_id"), "training")
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
     version, folder = versioned.new_version(root)
     results = []
+    transform = fit_feature_transform(train)
     for name in CANDIDATES:
-        model = fit_candidate(name, train)
+        model = fit_candidate(name, train, transform)
         model.write().save(f"{folder}/candidates/{name}")
         results.append(test_metrics(name, score(model, test, ["order_item_id", "is_late"])).first())
     best = max(results, key=lambda r: (r["roc_auc"] if r["roc_auc"] is not None else float("-inf"),

@@ -40,35 +40,43 @@ def kpi_target_gap(summary: DataFrame, target_pct: float = 10.0) -> DataFrame:
     return summary.select(rate, F.lit(float(target_pct)).alias("target_pct"), gap.alias("gap_pct"))
 
 
-def star_lines(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact lines of the published star with the member attributes the KPI views read.
+# Attributes of a line: dimension, its key, its column, and the fact's key.
+_MEMBER_COLUMNS = {
+    "shipping_mode_name": ("dim_shipping_mode", "shipping_mode_key", "shipping_mode_name", "shipping_mode_key"),
+    "market": ("dim_geography", "geography_key", "market", "order_geography_key"),
+    "customer_country": ("dim_geography", "geography_key", "country", "customer_geography_key"),
+    "customer_id": ("dim_customer", "customer_key", "customer_id", "customer_key"),
+    "customer_segment": ("dim_customer", "customer_key", "customer_segment", "customer_key"),
+    "category_name": ("dim_product", "product_key", "category_name", "product_key"),
+    "order_date": ("dim_date", "date_key", "full_date", "order_date_key"),
+}
 
-    Mode name, order market, customer country, segment, category and the
-    order day come from the dimension members (left joins: a line is never lost).
-    """
-    f = star["fact_orders"]
-    geo = star["dim_geography"]
-    return (
-        f.join(star["dim_shipping_mode"].select("shipping_mode_key", "shipping_mode_name"), "shipping_mode_key", "left")
-        .join(geo.select(F.col("geography_key").alias("order_geography_key"), "market"), "order_geography_key", "left")
-        .join(geo.select(F.col("geography_key").alias("customer_geography_key"),
-                         F.col("country").alias("customer_country")), "customer_geography_key", "left")
-        .join(star["dim_customer"].select("customer_key", "customer_id", "customer_segment"), "customer_key", "left")
-        .join(star["dim_product"].select("product_key", "product_card_id", "category_name"), "product_key", "left")
-        .join(star["dim_date"].select(F.col("date_key").alias("order_date_key"), F.col("full_date").alias("order_date")),
-              "order_date_key", "left")
-    )
 
+def star_lines(star: dict[str, DataFrame], *attributes: str) -> DataFrame:
+    """Fact lines of the published star with the named ``attributes`` of their dimension members.
 
-def kpi_views(lines: DataFrame) -> dict[str, DataFrame]:
-    """The six KPI views over lines that carry member attributes (see ``star_lines``)."""
+    Joins only the dimensions that hold them (left joins: a line is never lost).
+    """
+    members: dict[tuple[str, str, str], list] = {}
+    for attribute in attributes:
+        table, key, column, own = _MEMBER_COLUMNS[attribute]
+        members.setdefault((table, key, own), []).append(F.col(column).alias(attribute))
+    lines = star["fact_orders"]
+    for (table, key, own), columns in members.items():
+        lines = lines.join(star[table].select(F.col(key).alias(own), *columns), own, "left")
+    return lines
+
+
+def kpi_views(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six KPI views over the star, each with the dimensions it reads."""
     return {
-        "vw_kpi_summary": kpis.kpi_summary(lines),
-        "vw_shipping_mode_scorecard": kpis.mode_scorecard(lines),
-        "vw_market_performance": kpis.market_performance(lines),
-        "vw_category_demand_monthly": kpis.category_demand_monthly(lines),
-        "vw_top_problem_routes": kpis.problem_routes(lines),
-        "vw_customer_segment_profitability": kpis.segment_profitability(lines),
+        "vw_kpi_summary": kpis.kpi_summary(star_lines(star)),
+        "vw_shipping_mode_scorecard": kpis.mode_scorecard(star_lines(star, "shipping_mode_name")),
+        "vw_market_performance": kpis.market_performance(star_lines(star, "market")),
+        "vw_category_demand_monthly": kpis.category_demand_monthly(star_lines(star, "order_date", "category_name")),
+        "vw_top_problem_routes": kpis.problem_routes(star_lines(star, "market", "customer_country")),
+        "vw_customer_segment_profitability": kpis.segment_profitability(
+            star_lines(star, "customer_id", "customer_segment")),
     }
 
 

@@ -172,10 +172,20 @@ def fact_orders(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return _conform(f, schemas.FACT_ORDERS)
 
 
-def build_star(staged: DataFrame) -> dict[str, DataFrame]:
-    """All six tables of the star, built from one staged feed."""
+def write_dimensions(staged: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The five dimensions, written under ``folder`` and read back, so that lookups do not recompute them."""
+    spark = staged.sparkSession
     dims = build_dimensions(staged)
-    return {"fact_orders": fact_orders(staged, dims), **dims}
+    for name, df in dims.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return {n: spark.read.schema(schemas.STAR_TABLES[n]).parquet(f"{folder}/{n}") for n in dims}
+
+
+def write_star(staged: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """All six tables of the star, built from one staged feed, written under ``folder`` and read back."""
+    dims = write_dimensions(staged, folder)
+    fact_orders(staged, dims).write.mode("errorifexists").parquet(f"{folder}/fact_orders")
+    return read_star(staged.sparkSession, folder)
 
 
 _FACT_FKS = [
@@ -276,12 +286,7 @@ def full_refresh(spark: SparkSession, staged: DataFrame, root: str) -> DataFrame
     Returns the row count of each table.
     """
     version, folder = versioned.new_version(root)
-    dims = build_dimensions(staged)
-    for name, df in dims.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    written = {n: spark.read.schema(schemas.STAR_TABLES[n]).parquet(f"{folder}/{n}") for n in dims}
-    fact_orders(staged, written).write.mode("errorifexists").parquet(f"{folder}/fact_orders")
-    built = read_star(spark, folder)
+    built = write_star(staged, folder)
     broken = [r for r in constraint_audit(built).collect() if r["violations"]]
     if broken:
         raise AuditFailed(f"star not published, constraint violations: {broken}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ontrack import schemas
+from ontrack import config, schemas
 
 FEED = "order_lines_raw"
 SCORE_REQUESTS = "score_requests"
@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema or _SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared working root and read back.
+
+    Steps that read their input several times then compute it once, and a lost
+    executor costs only its running tasks.
+    """
+    path = config.fresh_dir(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED)
 

@@ -51,8 +51,8 @@ def test_category_demand_drops_bad_dates(spark):
     assert sum(r["order_lines"] for r in out.collect()) == 6
 
 
-def test_star_builds_and_audits_clean(spark):
-    star = warehouse.build_star(staging.stage_feed(edge_feed(spark)))
+def test_star_builds_and_audits_clean(spark, scratch):
+    star = warehouse.write_star(staging.stage_feed(edge_feed(spark)), scratch)
     assert all(r["violations"] == 0 for r in warehouse.constraint_audit(star).collect())
     cust = {r["customer_id"]: r for r in star["dim_customer"].collect()}
     assert cust[1]["customer_segment"] == "Consumer" and cust[1]["customer_zipcode"] == "00725"
