@@ -18,17 +18,20 @@ _SWEEPS = 4  # between two written states
 
 def n_words(text: Column) -> Column:
     """Words of a text, counted by the white space between them; a cheap stand-in for tokens."""
-    return F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1
+    solid = text
+    for space in " \n\t":
+        solid = F.replace(solid, F.lit(space), F.lit(""))
+    return F.octet_length(text) - F.octet_length(solid) + 1
 
 
 def topic(text: Column) -> Column:
     """What kind of text it is: empty, table, markup, shouting, note (under 60 words) or prose."""
-    share = lambda characters: (F.length(text) - F.length(F.translate(text, characters, ""))) / F.length(text)
+    share = lambda characters: F.octet_length(F.regexp_replace(text, f"[^{characters}]+", "")) / F.length(text)
     return (
         F.when(F.length(F.trim(text)) == 0, "empty")
         .when(share("|") > 0.03, "table")
         .when(share("*#$%&<>{}") > 0.05, "markup")
-        .when(share("ABCDEFGHIJKLMNOPQRSTUVWXYZ") > 0.4, "shouting")
+        .when(share("A-Z") > 0.4, "shouting")
         .when(n_words(text) < 60, "note")
         .otherwise("prose")
     )
