@@ -2,7 +2,7 @@
 
 ``data_dir`` is the folder holding the input tables as
 ``<name>.parquet`` (``order_lines_raw``, ``score_requests``,
-``holdout_scores``).  Each job reads what it needs, runs its plan and
+``holdout_scores``, ``customer_markets``).  Each job reads what it needs, runs its plan and
 returns the result as a DataFrame; jobs that also write (snapshots, model
 files, appended or merged tables, stream sinks) keep their files under the
 session's shared working root (see ``ontrack.config``).
@@ -19,11 +19,14 @@ from ontrack import config, schemas
 from ontrack.functions import delivery
 from ontrack.functions.times import utc_wall_clock
 from ontrack.operators.audit import row_counts
-from ontrack.operators import sketches
+from ontrack.operators import ranking, sketches
 from ontrack.operators.dedup import first_per_key
-from ontrack.plans import evaluation, features, importance, kpis, modeling, quality, reports, staging, warehouse
+from ontrack.plans import customers, drivers, evaluation, features, forecast, importance, kpis, modeling, prices, quality
+from ontrack.plans import reports, staging, warehouse
 from ontrack.sources import appends, csv_feed, fs, upsert, versioned
-from ontrack.sources.tables import FEED, read_feed, read_holdout_scores, read_score_requests, table_path
+from ontrack.sources.tables import (
+    FEED, read_customer_markets, read_feed, read_holdout_scores, read_score_requests, table_path, written,
+)
 
 
 # -- staging and the star schema ---------------------------------------------------------------
@@ -190,6 +193,29 @@ def product_delay_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.product_delay_ranking(warehouse.fact_lines(st), _first_product_rows(st))
 
 
+def sla_reset_proposal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.sla_reset_proposal(fact_lines(spark, data_dir))
+
+
+def cross_market_lanes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cross_market_lanes(fact_lines(spark, data_dir), read_customer_markets(spark, data_dir))
+
+
+def reorder_after_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.reorder_after_late(fact_lines(spark, data_dir))
+
+
+def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.product_price_history(fact_lines(spark, data_dir))
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast; its backtest error is written beside it, with that of repeating last year."""
+    rows = written(forecast.demand_forecast(kpis.category_demand_monthly(product_lines(spark, data_dir))), "forecast")
+    forecast.backtest_error(rows).write.json(config.fresh_dir(spark, "forecast_error"))
+    return rows.drop("last_year_units")
+
+
 def kpi_target_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_target_gap(kpis.kpi_summary(fact_lines(spark, data_dir)))
 
@@ -269,6 +295,10 @@ def extraction_lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.extraction_lag_profile(read_feed(spark, data_dir))
 
 
+def late_arrival_daily_revision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_revision(staged(spark, data_dir))
+
+
 # -- features ----------------------------------------------------------------------------------
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +351,14 @@ def request_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.request_validation(read_score_requests(spark, data_dir), domains)
 
 
+def late_driver_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.late_driver_report(training_rows(spark, data_dir))
+
+
+def feature_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.feature_drift(training_rows(spark, data_dir), modeling.request_rows(read_score_requests(spark, data_dir)))
+
+
 # -- evaluation of hold-out scores -------------------------------------------------------------
 
 def roc_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,6 +432,23 @@ def train_late_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.train_and_save(spark, training, split, model_root(spark, data_dir))
 
 
+def train_customer_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of the baseline with and without the flag for international orders.
+
+    The flag compares the order's market with the customer's own.  Both models'
+    AUC and their difference are written under a new folder.
+    """
+    training = customers.with_customer_market(
+        training_rows(spark, data_dir), fact_lines(spark, data_dir), read_customer_markets(spark, data_dir))
+    scored = written(modeling.compare_without(training, split_of(spark, data_dir), "is_international"), "market_scores")
+    auc = {c: ranking.roc_auc(scored.withColumn("model", F.lit(c)), ["model"], score=c).first()
+           for c in ("score_with", "score_without")}
+    values = [row["roc_auc"] if row else None for row in auc.values()]
+    report = spark.createDataFrame([tuple(values)], "auc_with double, auc_without double")
+    report.withColumn("gain", F.col("auc_with") - F.col("auc_without")).write.json(config.fresh_dir(spark, "market_auc"))
+    return scored
+
+
 def trained_root(spark: SparkSession, data_dir: str) -> str:
     """The model root of this input, training first when no model is published yet."""
     root = model_root(spark, data_dir)
@@ -509,16 +564,28 @@ UPSERT_KEYS = ["order_item_id"]
 UPSERT_VERSION = ["extracted_at", "src_pos"]
 
 
-def fact_upsert_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged feed into a keyed table in yearly increments; each line at its latest version."""
+def _merged_increments(spark: SparkSession, data_dir: str) -> str:
+    """A new keyed table holding the staged feed in yearly increments; returns its folder."""
     st = staged(spark, data_dir)
     root = config.fresh_dir(spark, "fact_latest")
     for year in _extraction_years(st):
         increment = _extracted_in(st, year)
         upsert.merge_increment(spark, root, increment, UPSERT_KEYS, UPSERT_VERSION, f"y{year}")
+    return root
+
+
+def fact_upsert_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged feed into a keyed table in yearly increments; each line at its latest version."""
+    root = _merged_increments(spark, data_dir)
     return upsert.read_latest(spark, root, schemas.STAGED, UPSERT_KEYS, UPSERT_VERSION)
 
 
+def compact_fact_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the increments of the latest-version fact into one checked base; that base alone."""
+    root = _merged_increments(spark, data_dir)
+    return upsert.compact(spark, root, schemas.STAGED, UPSERT_KEYS, UPSERT_VERSION)
+
+
 # -- approximate aggregates --------------------------------------------------------------------
 
 def approx_distinct_by_market_job(spark: SparkSession, data_dir: str) -> DataFrame:

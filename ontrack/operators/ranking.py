@@ -28,30 +28,31 @@ def score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str) -
     )
 
 
-def negatives_below(counts: DataFrame, groups: Sequence[str], score: str, ranges: int | None = None) -> DataFrame:
-    """Add ``neg_below``: negatives with a strictly lower score in the same group.
+def sums_below(counts: DataFrame, groups: Sequence[str], by: str, sums: dict[str, str],
+               ranges: int | None = None) -> DataFrame:
+    """Add, for each column of ``sums``, its sum over rows with a strictly lower ``by`` in the same group.
 
-    The scores are cut into ranges by approximate percentiles; each range's
-    negatives are totalled, accumulated per group over the (few) ranges, and
-    rows are summed inside their range.  Only range totals travel together.
+    ``counts`` holds each value of ``by`` once per group.  The values are cut
+    into ranges by approximate percentiles; each range is totalled, totals are
+    accumulated per group over the (few) ranges, and rows are summed inside
+    their range.  Only range totals travel together.
     """
     spark = counts.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = counts.withColumn("_s", F.col(score).cast("double"))
+    keyed = counts.withColumn("_s", F.col(by).cast("double"))
     bounds: list[float] = []
     if n > 1:
         row = keyed.select(F.percentile_approx("_s", [i / n for i in range(1, n)], 10_000)).first()
         bounds = sorted({b for b in (row[0] or []) if b is not None})
     b = in_ranges(keyed, bounds, "_s", "_r")
-    totals = b.groupBy(*groups, "_r").agg(F.sum("neg").alias("_range_neg"))
+    totals = b.groupBy(*groups, "_r").agg(*[F.sum(c).alias(f"_range_{c}") for c in sums])
     prior = Window.partitionBy(*groups).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_r", F.coalesce(F.sum("_range_neg").over(prior), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*groups, "_r").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        b.join(offsets, [*groups, "_r"])
-        .withColumn("neg_below", (F.col("_off") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).cast("long"))
-        .drop("_s", "_r", "_off")
-    )
+    offsets = totals.select(*groups, "_r", *[
+        F.coalesce(F.sum(f"_range_{c}").over(prior), F.lit(0)).alias(f"_off_{c}") for c in sums])
+    inside = Window.partitionBy(*groups, "_r").orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    return b.join(offsets, [*groups, "_r"]).withColumns({
+        out: (F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).cast("long") for c, out in sums.items()
+    }).drop("_s", "_r", *[f"_off_{c}" for c in sums])
 
 
 def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "is_late", score: str = "score") -> DataFrame:
@@ -61,7 +62,7 @@ def roc_auc(df: DataFrame, groups: Sequence[str], label: str = "is_late", score:
     is absent).  The sum is kept in integers and divided once, so the value is
     exact up to the final rounding to a double.
     """
-    counts = negatives_below(score_counts(df, groups, label, score), groups, score)
+    counts = sums_below(score_counts(df, groups, label, score), groups, score, {"neg": "neg_below"})
     agg = counts.groupBy(*groups).agg(
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),

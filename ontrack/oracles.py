@@ -2,7 +2,7 @@
 
 Each query's SQL lives in ``plans/sql/<query>.sql``; queries over fact lines
 or scored hold-out rows start with a shared prefix.  Tables are expected as
-views named after the input tables (``order_lines_raw``, ``holdout_scores``).
+views named after the input tables (``order_lines_raw``, ``holdout_scores``, ``customer_markets``).
 The SQL is an independent statement of each result, used by the tests.
 """
 
@@ -18,6 +18,10 @@ _PREFIX = {
     "market_performance": "fact_lines",
     "problem_routes": "fact_lines",
     "delivery_flags": "fact_lines",
+    "cross_market_lanes": "fact_lines",
+    "sla_reset_proposal": "fact_lines",
+    "product_price_history": "fact_lines",
+    "reorder_after_late": "fact_lines",
     "late_label": "fact_lines",
     "roc_auc": "holdout_scored",
     "confusion_matrix": "holdout_scored",
@@ -25,7 +29,7 @@ _PREFIX = {
     "threshold_table": "holdout_scored",
     "risk_bands": "holdout_scored",
 }
-_PLAIN = ["dedup_keep_first", "dim_shipping_mode", "parse_timestamps"]
+_PLAIN = ["dedup_keep_first", "dim_shipping_mode", "parse_timestamps", "late_arrival_daily_revision"]
 
 
 def oracle(name: str) -> str:

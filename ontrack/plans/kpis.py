@@ -11,7 +11,9 @@ aggregate is one shuffle with map-side partial aggregation, so a hot group
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontrack.functions import delivery as d
@@ -105,6 +107,38 @@ def scorecard_from_sums(agg: DataFrame) -> DataFrame:
     ).orderBy(F.desc("volume"), F.asc("shipping_mode_name"))
 
 
+def sla_reset_proposal(lines: DataFrame, target: float = 0.9) -> DataFrame:
+    """Per shipping mode, the shortest promise in days that at least ``target`` of its lines would keep.
+
+    Lines without real days count in the volume and keep no promise.  All
+    steps after the first work on counts per mode and pair of day numbers.
+    """
+    share = Fraction(target).limit_denominator(10**6)
+    real, scheduled, n = F.col(d.REAL), F.col(d.SCHEDULED), F.col("n")
+    mode = Window.partitionBy("shipping_mode_name")
+    counts = lines.where(F.col("shipping_mode_name").isNotNull()).groupBy(
+        "shipping_mode_name", d.REAL, d.SCHEDULED).agg(_lines_count().alias("n"))
+    counts = counts.withColumns({
+        "volume": F.sum("n").over(mode),
+        "kept": F.sum(F.when(real.isNotNull(), n)).over(mode.orderBy(real)),
+        "promised": F.when(scheduled.isNotNull(), F.struct(
+            F.sum("n").over(Window.partitionBy("shipping_mode_name", d.SCHEDULED)).alias("n"),
+            (-scheduled).alias("days"))),
+    })
+    enough = real.isNotNull() & (F.col("kept") * share.denominator >= F.col("volume") * share.numerator)
+    agg = counts.groupBy("shipping_mode_name", "volume").agg(
+        (-F.max("promised")["days"]).alias("promised_days"),
+        F.sum(F.when(real <= scheduled, n).otherwise(0)).alias("on_time"),
+        F.min(F.when(enough, real)).alias("proposed_days"),
+        F.min(F.when(enough, F.col("kept"))).alias("kept"),
+    )
+    return agg.select(
+        "shipping_mode_name", "volume", "promised_days", pct(F.col("on_time"), F.col("volume")).alias("on_time_pct"),
+        "proposed_days", pct(F.col("kept"), F.col("volume")).alias("proposed_on_time_pct"),
+        (F.col("proposed_days") - F.col("promised_days")).alias("change_days"),
+    )
+
+
 def market_performance(lines: DataFrame) -> DataFrame:
     """Per market of the order place: volume, OTIF, mean delay, sales, profit, margin."""
     agg = _with_parts(lines).groupBy("market").agg(

@@ -10,6 +10,7 @@ rows only.  Both candidates weight rows with balanced class weights.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -36,11 +37,11 @@ def _sql_literal(x: float) -> str:
     return repr(float(x))
 
 
-def fit_feature_transform(train: DataFrame) -> PipelineModel:
+def fit_feature_transform(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Fit scaling and one-hot encoding on training rows; output column ``features``."""
-    stats = features.fit_scaler(train, NUMERIC_FEATURES)
+    stats = features.fit_scaler(train, numeric)
     scaled = []
-    for c in NUMERIC_FEATURES:
+    for c in numeric:
         mean, sd = stats[c]
         mean = mean if mean is not None else 0.0
         z = f"(CAST({c} AS DOUBLE) - {_sql_literal(mean)})"
@@ -60,7 +61,7 @@ def fit_feature_transform(train: DataFrame) -> PipelineModel:
         dropLast=True,  # the last index stands for unseen values, which get no slot
     )
     assemble = VectorAssembler(
-        inputCols=[f"{c}__z" for c in NUMERIC_FEATURES] + [f"{c}__ohe" for c in CATEGORICAL_FEATURES],
+        inputCols=[f"{c}__z" for c in numeric] + [f"{c}__ohe" for c in CATEGORICAL_FEATURES],
         outputCol=FEATURES,
     )
     return Pipeline(stages=[prepare, index, encode, assemble]).fit(train)
@@ -127,6 +128,18 @@ def test_metrics(name: str, scored: DataFrame) -> DataFrame:
         F.col("_m").alias("model_name"), F.col("rows").alias("test_rows"), "roc_auc", f1.alias("f1"))
 
 
+def compare_without(training: DataFrame, split: DataFrame, feature: str) -> DataFrame:
+    """Test rows scored by two logistic models, fitted on train rows with and without a numeric feature."""
+    rows = written(training.join(split.select("order_item_id", "split"), "order_item_id"), "training")
+    train = rows.where(F.col("split") == "train").drop("split")
+    scored = rows.where(F.col("split") == "test").drop("split")
+    for out, numeric in {"score_with": NUMERIC_FEATURES,
+                         "score_without": [c for c in NUMERIC_FEATURES if c != feature]}.items():
+        model = fit_candidate(LOGISTIC, train, fit_feature_transform(train, numeric))
+        scored = score(model, scored, scored.columns, out)
+    return scored.select("order_item_id", "is_late", feature, "score_with", "score_without")
+
+
 class ModelMissing(FileNotFoundError):
     """No saved model where one was expected."""
 

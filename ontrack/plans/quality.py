@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontrack.functions import delivery as d
 from ontrack.functions.delivery import KNOWN_STATUSES
+from ontrack.functions.numeric import pct
 from ontrack.operators.dedup import first_per_key
 from ontrack.functions.times import micros_between, month_start, parse_feed_time, utc_wall_clock
 
@@ -168,3 +170,35 @@ def extraction_lag_profile(raw: DataFrame) -> DataFrame:
              F.count_distinct("order_item_id").cast("long").alias("distinct_lines"))
         .orderBy("extract_month", "lag_bucket")
     )
+
+
+def arrives_within(lateness_days: int) -> Column:
+    """Whether a staged row has an order time and arrives by the end of the order day plus the lateness."""
+    deadline = F.date_add(F.to_date("order_date"), 1 + lateness_days).cast("timestamp_ntz")
+    return F.col("order_date").isNotNull() & (utc_wall_clock("extracted_at") < deadline)
+
+
+def late_arrival_revision(staged: DataFrame, lateness_days: int = 30) -> DataFrame:
+    """How each order day's late rate moves once rows beyond the allowed lateness are admitted.
+
+    Each line counts once on either side, by its earliest admitted row.  Both
+    rows are found in one aggregate, so repeated lines shrink before the shuffle.
+    """
+    row = F.struct("extracted_at", "src_pos", F.to_date("order_date").alias("day"), d.is_late().alias("late"))
+    earliest = staged.where(F.col("order_date").isNotNull()).groupBy("order_item_id").agg(
+        F.min(F.when(arrives_within(lateness_days), row)).alias("timely"), F.min(row).alias("any"))
+    sides = F.explode(F.array(*[
+        F.struct(F.col(f"{c}.day").alias("order_day"), F.col(f"{c}.late").alias("late"), F.lit(c).alias("side"))
+        for c in ("timely", "any")
+    ]))
+    days = earliest.select(sides.alias("s")).where("s.order_day IS NOT NULL").groupBy("s.order_day").agg(*[
+        f.alias(f"{side}_{name}") for side in ("timely", "any") for name, f in {
+            "lines": F.count_if(F.col("s.side") == side),
+            "late": F.count_if((F.col("s.side") == side) & (F.col("s.late") == 1))}.items()
+    ])
+    rates = days.select(
+        "order_day", F.col("timely_lines").alias("lines"),
+        pct(F.col("timely_late"), F.col("timely_lines")).alias("late_pct"),
+        F.col("any_lines").alias("all_lines"), pct(F.col("any_late"), F.col("any_lines")).alias("all_late_pct"),
+    )
+    return rates.withColumn("late_pct_change", F.round(F.col("all_late_pct") - F.col("late_pct"), 2))

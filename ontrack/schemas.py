@@ -138,6 +138,10 @@ HOLDOUT_SCORES = _struct([
     ("order_item_id", LONG), ("model_name", STRING), ("is_late", INT), ("score", DOUBLE),
 ])
 
+CUSTOMER_MARKETS = _struct([
+    ("customer_id", LONG), ("customer_market", STRING), ("updated_at", T.TimestampType()),
+])
+
 # Model features, in the order the feature vector lays them out.
 CATEGORICAL_FEATURES = [
     "shipping_mode_name", "customer_segment", "category_name", "origin_market", "payment_type",

@@ -10,11 +10,13 @@ from ontrack import config, schemas
 FEED = "order_lines_raw"
 SCORE_REQUESTS = "score_requests"
 HOLDOUT_SCORES = "holdout_scores"
+CUSTOMER_MARKETS = "customer_markets"
 
 _SCHEMAS = {
     FEED: schemas.RAW_FEED,
     SCORE_REQUESTS: schemas.SCORE_REQUESTS,
     HOLDOUT_SCORES: schemas.HOLDOUT_SCORES,
+    CUSTOMER_MARKETS: schemas.CUSTOMER_MARKETS,
 }
 
 
@@ -48,3 +50,7 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HOLDOUT_SCORES)
+
+
+def read_customer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CUSTOMER_MARKETS)

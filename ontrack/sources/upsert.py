@@ -12,8 +12,11 @@ increments into one new base so later reads scan one folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ontrack.operators.dedup import latest_per_key
@@ -41,12 +44,32 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, keys: Sequen
     return latest_per_key(parts, keys, version_cols)
 
 
+class ContentChanged(RuntimeError):
+    """A compacted table does not hold what the table held before."""
+
+
+def same_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether two tables with one row per key hold the same rows, value by value."""
+    a = before.select(*[F.col(k).alias(f"a_{k}") for k in keys], F.struct(*before.columns).alias("before"))
+    b = after.select(*[F.col(k).alias(f"b_{k}") for k in keys], F.struct(*before.columns).alias("after"))
+    match = reduce(and_, [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys])
+    return a.join(b, match, "full").where(~F.col("before").eqNullSafe(F.col("after"))).isEmpty()
+
+
 def compact(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
-            version_cols: Sequence[str]) -> None:
-    """Write the current content as a new base covering every committed increment, then publish it."""
+            version_cols: Sequence[str]) -> DataFrame:
+    """Fold every committed increment into a new base; returns that base, read back.
+
+    The base is published only if each key's row equals the one read before.
+    Until then, and after a stop midway, readers keep the old base and increments.
+    """
     names = appends.committed_batches(spark, f"{root}/increments")
     current = read_latest(spark, root, schema, keys, version_cols)
     version, folder = versioned.new_version(f"{root}/base")
     current.write.mode("errorifexists").parquet(f"{folder}/rows")
+    base = spark.read.schema(schema).parquet(f"{folder}/rows")
+    if not same_rows(current, base, keys):
+        raise ContentChanged(f"the compacted base in {folder} differs from the table; it was not published")
     fs.create_text(spark, f"{folder}/covers.txt", "\n".join(names))
     versioned.publish(spark, f"{root}/base", version)
+    return base
