@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ontrack.llm.jaccard import similar_documents
 from ontrack.llm.leaks import find_leaks
-from ontrack.llm.mixing import sampling_weights
+from ontrack.llm.mixing import sample
 from ontrack.llm.quality import score_quality
 from ontrack.llm.queries import VOCABULARY
 from ontrack.llm.storage import hinted, read, stored
@@ -45,8 +45,8 @@ def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Samples documents so that sources, languages and topics are balanced."""
-    return sampling_weights(docs).where("kept").select("row.*")
+    """Samples documents so that sources, languages and topics are balanced; scarce kinds are repeated."""
+    return sample(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

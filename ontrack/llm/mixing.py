@@ -2,7 +2,8 @@
 
 Token mass is summed over cells (source, language, topic).  Iterative
 proportional fitting scales the cells to each margin's targets in turn until
-all hold at once; a document is then kept with its cell's probability.
+all hold at once; a document is then drawn as often as its cell's weight asks,
+more than once where a cell has too few words.
 """
 
 from __future__ import annotations
@@ -65,10 +66,13 @@ def raked(cells: DataFrame, *, flatten: float = 0.7, tolerance: float = 0.001, s
 
 
 def sampling_weights(docs: DataFrame, *, keep: float = 0.8, flatten: float = 0.7, seed: int = 17) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with its topic, n_words, probability and whether the sample has it (kept).
+    """Every row of ``docs`` as ``row``, with its topic, n_words, probability, copies and whether the sample has it (kept).
 
-    Probabilities are the raked weights over the mass, scaled so that about
-    ``keep`` of all words stay; none exceeds 1.  The draw depends only on
+    The sample holds about ``keep`` times the words of ``docs``, shared out by
+    the raked weights.  A cell with fewer words than its weight asks for is
+    repeated: ``probability`` is then above 1 and says how often a row comes on
+    average, ``copies`` how often it does come.  Texts without words cannot
+    carry weight; they are drawn with ``keep``.  The draw depends only on
     ``seed``, doc_id and text, so reruns agree and repeated rows share their
     fate.  Null sources and languages are values of their own, and a null text
     counts as empty.
@@ -78,19 +82,18 @@ def sampling_weights(docs: DataFrame, *, keep: float = 0.8, flatten: float = 0.7
         F.struct("*").alias("row"), "source", "lang", topic(text).alias("topic"), n_words(text).cast("long").alias("n_words"),
         (F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 40)) / float(1 << 40)).alias("draw"),
     )
-    cells = stored(facts.groupBy(*MARGINS).agg(F.sum("n_words").alias("mass")), "cells")
-    state = raked(cells, flatten=flatten).withColumn("ratio", F.col("weight") / F.col("mass"))
-    # Cells that reach probability 1 leave words to keep for the others; a few corrections settle the scale.
+    cells = stored(facts.where("topic <> 'empty'").groupBy(*MARGINS).agg(F.sum("n_words").alias("mass")), "cells")
     total = cells.agg(F.sum("mass")).first()[0] or 1
-    scale = keep * total
-    for _ in range(12):
-        kept = state.agg(F.sum(F.col("mass") * F.least(F.lit(1.0), F.col("ratio") * scale))).first()[0]
-        if not kept or abs(kept / (keep * total) - 1) < 0.002:
-            break
-        scale *= keep * total / kept
-    chances = stored(state.select(
-        *[F.col(m).alias(f"cell_{m}") for m in MARGINS], F.least(F.lit(1.0), F.col("ratio") * scale).alias("probability")
+    chances = stored(raked(cells, flatten=flatten).select(
+        *[F.col(m).alias(f"cell_{m}") for m in MARGINS], (F.col("weight") / F.col("mass") * (keep * total)).alias("chance")
     ), "chances")
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
-    drawn = facts.join(hinted(chances), same[0] & same[1] & same[2])
-    return drawn.select("row", "topic", "n_words", "probability", (F.col("draw") < F.col("probability")).alias("kept"))
+    drawn = facts.join(hinted(chances), same[0] & same[1] & same[2], "left").withColumn("probability", F.coalesce("chance", F.lit(keep)))
+    drawn = drawn.withColumn("copies", F.ceil(F.col("probability") - F.col("draw")).cast("int"))
+    return drawn.select("row", "topic", "n_words", "probability", "copies", (F.col("copies") > 0).alias("kept"))
+
+
+def sample(docs: DataFrame, **settings: float) -> DataFrame:
+    """The rows of ``docs`` that ``sampling_weights`` draws, each as often as it says."""
+    drawn = sampling_weights(docs, **settings).where("kept")
+    return drawn.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

@@ -79,9 +79,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance in a sample with balanced sources, languages and topics, and whether it is drawn."""
+    """How often a sample with balanced sources, languages and topics should hold each document, and how often it does."""
     drawn = mixing.sampling_weights(read(spark, data_dir, "documents"))
-    return drawn.select("row.doc_id", "row.source", "row.lang", "topic", "n_words", "probability", "kept")
+    return drawn.select("row.doc_id", "row.source", "row.lang", "topic", "n_words", "probability", "copies", "kept")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
