@@ -38,9 +38,10 @@ def _placed(df: DataFrame, name: str, masks: dict[int, tuple[int, ...]]) -> Data
 
 
 def _passages(same: Column, n_words: Column, least_words: int, percent: int) -> Column:
-    """The first passage among the matching positions ``same`` of an item of ``n_words``: first, last (exclusive), matched.
+    """Passages among the matching positions ``same`` of an item of ``n_words``: first, last (exclusive), matched.
 
-    It starts and ends with a match and reaches as far as ``percent`` % of its words match.
+    Each starts and ends with a match and reaches as far as ``percent`` % of
+    its words match; the next one is sought behind it.
     """
     kind = "array<struct<first:int,last:int,matched:int>>"
 
@@ -52,7 +53,8 @@ def _passages(same: Column, n_words: Column, least_words: int, percent: int) ->
                 F.get(at, a).alias("first"), (F.get(at, b) + 1).alias("last"), (b - a + 1).alias("matched")
             ))
             enough = lambda p: (p["last"] - p["first"] >= least_words) | (p["matched"] * 100 >= n_words * percent)
-            return F.when(F.size(state) > 0, state).otherwise(F.filter(reached, enough).cast(kind))
+            behind = F.coalesce(F.get(state, F.size(state) - 1)["last"], F.lit(0)) <= F.get(at, a)
+            return F.when(behind, F.concat(state, F.filter(reached, enough).cast(kind))).otherwise(state)
 
         return F.aggregate(F.sequence(F.lit(0), F.size(at) - 1), F.array().cast(kind), step)
 
