@@ -1,8 +1,8 @@
 """Spans of texts that look like credentials: known shapes, and high entropy.
 
 Known shapes are an assignment to a telling name, an access key, and a long
-hexadecimal string.  Beside them, any long run of key characters with a digit
-is a candidate; a window slides over it, and if its Shannon entropy reaches
+hexadecimal string.  Beside them, any long run of key characters is a
+candidate, unless it has no digits and its letters are those of ordinary words; a window slides over it, and if its Shannon entropy reaches
 the threshold of the run's character class, the run is reported unless the
 allow-list covers it.
 """
@@ -20,10 +20,20 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LEAST_ASSIGNED = 12
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*+[A-Za-z0-9])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Character classes, first match first, and the bits per character that a window must reach.
-CLASSES = [(r"^[0-9]+$", 9.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"", 3.7)]
+#: About 99 of 100 random keys of 20 characters reach the limit of their class.
+CLASSES = [
+    (r"^[0-9]+$", 2.45),
+    (r"^[0-9A-Fa-f]+$", 2.9),
+    (r"^([^A-Z0-9]+|[^a-z0-9]+)$", 3.2),  # letters of one case
+    (r"^[^0-9]+$", 3.55),  # letters of both cases
+    (r"^([^A-Z]+|[^a-z]+)$", 3.34),  # digits and letters of one case
+    (r"", 3.64),
+]
+#: Runs without digits read like words if so many percent of their letters are among the commonest; random ones have 46 %.
+COMMON, WORDY = "etaoinsrhldu", 70
 #: Public or harmless strings: UUIDs, placeholders, and paths of plain words.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|x{6}|^/?([a-z]++[/_-])+[a-z]*[0-9]{0,4}$"
 _BLOCK = 64
@@ -100,6 +110,12 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     return _let(F.split(text, ""), lambda chars: _let(weight, lambda weights: slide(chars, weights)))
 
 
+def _reads_like_words(text: Column) -> Column:
+    letters = F.regexp_replace(F.lower(text), "[^a-z]+", "")
+    common = F.length(F.regexp_replace(letters, f"[^{COMMON}]+", ""))
+    return ~text.rlike("[0-9]") & (common * 100 >= F.length(letters) * WORDY)
+
+
 def find_secrets(docs: DataFrame, *, allowed: str = ALLOWED) -> DataFrame:
     """One row per document: doc_id and ``spans`` (start, rank, kind, end), ordered by start and kind.
 
@@ -120,7 +136,8 @@ def find_secrets(docs: DataFrame, *, allowed: str = ALLOWED) -> DataFrame:
         ("access", _matches(text, ACCESS)),
         ("hex", _matches(text, HEX)),
         ("entropy", F.filter(
-            _matches(text, CANDIDATE), lambda m: ~m["text"].rlike(allowed) & (peak_entropy(m["text"]) >= needed(m["text"]))
+            _matches(text, CANDIDATE),
+            lambda m: ~m["text"].rlike(allowed) & ~_reads_like_words(m["text"]) & (peak_entropy(m["text"]) >= needed(m["text"])),
         )),
     ]
 
