@@ -36,6 +36,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word of ``text``; words end at ASCII white space, and A-Z equal a-z."""
     found = []
     start = 0
+    begun, scale = 0, 1  # sum of a word that fills whole pieces so far, and the factor of its next letter
     while start < len(text):
         piece = np.frombuffer(text, np.uint8, min(_CHUNK, len(text) - start), start)
         gap = _SPACES[piece]
@@ -46,7 +47,17 @@ def word_hashes(text: bytes) -> np.ndarray:
         border = np.flatnonzero(np.diff(np.concatenate(([True], gap, [True])).view(np.int8)))
         first, last = border[::2], border[1::2]
         sums = np.concatenate(([np.uint64(0)], np.cumsum(_LETTERS[_LOWER[piece]] * _UP[: len(piece)])))
-        found.append(mixed((sums[last] - sums[first]) * _DOWN[np.minimum(first, _CHUNK - 1)]))
+        words = (sums[last] - sums[first]) * _DOWN[np.minimum(first, _CHUNK - 1)]
+        if start < len(text) and not gap.any():  # the word goes on in the next piece
+            begun = (begun + int(words[0]) * scale) % 2**64
+            scale = scale * pow(_BASE, len(piece), 2**64) % 2**64
+            continue
+        if scale != 1:
+            rest = 0 if gap[0] else int(words[0])
+            whole = np.array([(begun + rest * scale) % 2**64], np.uint64)
+            words = np.concatenate((whole, words if gap[0] else words[1:]))
+            begun, scale = 0, 1
+        found.append(mixed(words))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 

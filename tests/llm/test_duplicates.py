@@ -7,6 +7,7 @@ import pytest
 
 from ontrack.llm.jaccard import similar_documents
 from ontrack.llm.repeats import cut_repeats
+from ontrack.llm.shingles import word_hashes
 from ontrack.llm.vectors import near_vectors
 
 DOCS = "doc_id long, text string, size int, mark string"
@@ -89,3 +90,11 @@ def test_near_vectors_equal_all_pairs(spark):
     expected = {i: (int(near[i].sum()) - 1, reached[i], reached[i] == i) for i in range(len(unit))}
     assert found == expected | {i: (0, i, True) for i, *_ in odd}
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_a_word_of_any_length_is_one_word():
+    for size in (1 << 20, (1 << 20) + 5, (5 << 19) + 1):
+        word = bytes(97 + i * i % 26 for i in range(size))
+        alone, changed = word_hashes(word + b" end"), word_hashes(word[:-1] + b"! end")
+        assert len(alone) == 2 and alone[1] == word_hashes(b"end")[0] and alone[0] != changed[0]
+        assert word_hashes(b"a " + word + b"\nend").tolist()[1:] == alone.tolist()
