@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontrack.llm import chat, credentials, jaccard, leaks, mixing, quality, repeats, token_counts, vectors, wavelet
+from ontrack.llm import chat, credentials, jaccard, leaks, mixing, pages, periodic, quality, repairs, repeats, token_counts, vectors, wavelet
 from ontrack.llm.storage import read
 from ontrack.llm.vocabulary import tokenizer_file
 
@@ -100,3 +100,29 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def periodic_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each text, its longest one, and checksums of all runs and of the collapsed text."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic.periodic_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.rank")).alias("length"), "longest.period",
+        F.expr("-longest.rank * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in characters."""
+    return pages.extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_repairs(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and repaired checksum of each conversation in ``known``, without turns too."""
+    found = repairs.repair_report(repairs.repair_conversations(turns))
+    empty = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
+    texts = {"audit": F.coalesce("audit", F.lit("")), "repaired_sha256": F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256))}
+    return known.select(F.col("conv_id").cast("long")).distinct().join(found, "conv_id", "left").withColumns(empty | texts)
