@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import regex
 from tokenizers import Tokenizer
@@ -47,11 +48,14 @@ class Pieces:
             raise ValueError("the vocabulary must lower-case texts and drop white space")
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = parsed["model"]
-        self._pattern = regex.compile(cut[0]["pattern"]["Regex"])
+        pattern = cut[0]["pattern"]["Regex"]
+        self._pattern = regex.compile(pattern)
+        # The same pattern over lower-case ASCII, where letters and digits are plain ranges.
+        self._ascii_pattern = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)
         self._bytes = _byte_characters()
         self._special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        names = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
-        self._special_pattern = regex.compile(f"({names})") if names else None
+        names = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._special_pattern = re.compile(f"({names})") if names else None
 
     def split(self, chunk: str) -> list[str | int]:
         """Pieces in order; a special token's own string comes out as its id."""
@@ -65,6 +69,8 @@ class Pieces:
     def _plain(self, chunk: str) -> list[str]:
         if not chunk:
             return []
+        if chunk.isascii() and chunk.isprintable():
+            return self._ascii_pattern.findall(chunk.lower())
         if max(chunk) < _PLAIN_END and chunk.isprintable():
             found = self._pattern.findall(chunk.lower())
             return [p if p.isascii() else p.encode().decode("latin-1").translate(self._bytes) for p in found]
