@@ -57,15 +57,21 @@ def token_classes(docs: DataFrame, words: int) -> bytes:
                 part = np.frombuffer(counts.as_buffer(), np.uint32)
                 totals[i] = totals[i] + part if i in totals else part.astype(np.uint64)
         for i, total in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([total.tobytes()])], ["slice", "counts"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int64()), pa.array([total.tobytes()]), pa.array([float(total.sum())])], ["slice", "counts", "total"])
 
-    parts = docs.select("text").mapInArrow(count, "slice long, counts binary")
-    rows = parts.repartition(_SLICES, "slice").mapInArrow(add, "slice long, counts binary").collect()
-    totals = np.zeros((_SLICES, 1 << _SLICE_BITS))
-    for row in rows:
-        totals[row["slice"]] = np.frombuffer(row["counts"], np.uint64)
-    mean = max(1.0, totals.mean())
-    return np.log2(np.maximum(totals.ravel() / mean, 1)).astype(np.uint8).tobytes()
+    parts = docs.select("text").mapInArrow(count, "slice long, counts binary").repartition(_SLICES, "slice")
+    slices = stored(parts.mapInArrow(add, "slice long, counts binary, total double"), "token_counts")
+    mean = max(1.0, (slices.agg(F.sum("total")).first()[0] or 0.0) / (_SLICES << _SLICE_BITS))
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [np.frombuffer(c.as_buffer(), np.uint64) for c in batch.column("counts")]
+            classes = [np.log2(np.maximum(c / mean, 1)).astype(np.uint8).tobytes() for c in counts]
+            yield pa.RecordBatch.from_arrays([batch.column("slice"), pa.array(classes, pa.binary())], ["slice", "classes"])
+
+    found = {r["slice"]: r["classes"] for r in slices.select("slice", "counts").mapInArrow(classify, "slice long, classes binary").collect()}
+    return b"".join(found.get(i, bytes(1 << _SLICE_BITS)) for i in range(_SLICES))
 
 
 def signatures(tokens: np.ndarray, classes: np.ndarray, percent: int, common: int = 5) -> tuple[np.ndarray, bool, int]:
@@ -111,9 +117,10 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array([m[0].view(np.int64) for m in marks], pa.list_(pa.int64())),
                 ], ["doc_id", "size", "digest", "single", "shared", "marks"])
 
-    return stored(docs.mapInArrow(
-        profile, "doc_id long, size long, digest long, single boolean, shared int, marks array<long>"
-    ), "profiles")
+    kind = "doc_id long, size long, digest long, single boolean, shared int, marks array<long>"
+    profiles = stored(docs.mapInArrow(profile, kind), "profiles")
+    shared.destroy()
+    return profiles
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:

@@ -13,9 +13,11 @@ longest previous factor is at least ``length``, and it is a later copy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +57,34 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
 
 
 def later_copies(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For ascending ``starts``: whether the longest previous factor reaches ``length``, and whether any other copy exists."""
+    """For ascending ``starts``: whether the longest previous factor reaches ``length``, and whether it is the source of one.
+
+    Every string that occurs again is a later copy or the source of one.
+    """
     rank = suffix_ranks(text, starts, length)
     order = np.argsort(rank, kind="stable")[::-1]  # the order of equal strings does not matter
     ranks, n = rank[order], len(order)
-    smaller = previous_smaller(order)
-    following = n - 1 - previous_smaller(order[::-1])[::-1]
-    copied = (smaller >= 0) & (ranks[smaller] == ranks)
-    copied |= (following < n) & (ranks[np.minimum(following, n - 1)] == ranks)
-    later = np.zeros(n, bool)
-    later[order] = copied
-    return later, np.bincount(rank)[rank] > 1
+    later, source = np.zeros(n, bool), np.zeros(n, bool)
+    for neighbour in (previous_smaller(order), n - 1 - previous_smaller(order[::-1])[::-1]):
+        inside = np.flatnonzero((neighbour >= 0) & (neighbour < n))
+        equal = inside[ranks[neighbour[inside]] == ranks[inside]]
+        later[order[equal]] = True
+        source[order[neighbour[equal]]] = True
+    return later, source
+
+
+def _portions(table: pa.Table, key: str, column: str, most: int) -> Iterator[pa.Table]:
+    """``table``, sorted by ``key``, in parts that hold up to ``most`` bytes of ``column``, or else one key."""
+    keys = table[key].to_numpy()
+    borders = np.append(np.flatnonzero(np.diff(keys)) + 1, len(keys))
+    size = np.cumsum(pc.binary_length(table[column]).to_numpy())
+    start = 0
+    while start < len(keys):
+        done = size[start - 1] if start else 0
+        fitting = borders[(borders > start) & (size[borders - 1] - done <= most)]
+        end = int(fitting[-1]) if len(fitting) else int(borders[borders > start][0])
+        yield table.slice(start, end - start)
+        start = end
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -207,15 +226,15 @@ def _copied(stretches: DataFrame, passages: DataFrame, length: int, keep_first:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "core"):
+        for table in chain.from_iterable(_portions(t, "core", "passage", _PIECE // 2) for t in whole_groups(batches, "core")):
             n, copies = (table[c].to_numpy() for c in ("n", "copies"))
             passages = table["passage"].to_pylist()
             lengths = np.array([len(p) for p in passages])
             begin = np.cumsum(lengths) - lengths
             row = np.repeat(np.arange(len(n)), n)
             window = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            later, any_ = later_copies(np.frombuffer(b"".join(passages), np.uint8), begin[row] + window, length)
-            found = np.flatnonzero(later if keep_first else any_ & (copies[row] == 1))
+            later, source = later_copies(np.frombuffer(b"".join(passages), np.uint8), begin[row] + window, length)
+            found = np.flatnonzero(later if keep_first else (later | source) & (copies[row] == 1))
             edge = (np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0)
             first, last = found[edge], found[np.append(edge[1:], True)] if len(found) else found
             rows = table.select(["core", "mark", "place"]).take(pa.array(row[first])).combine_chunks()
