@@ -12,7 +12,7 @@ longest previous factor is at least ``length``, and it is a later copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,7 +28,7 @@ _ANCHOR = 50
 _STRETCH = 76  # windows of an anchor that are handled together
 _SLICES, _SLICE_BITS = 64, 21  # anchors are counted in 2**27 cells, whatever the corpus
 _POPULAR = 5000
-_PIECE = 1 << 20
+_PIECE = 1 << 18  # bytes that are worked on at once; arrays over them take some 100 times as much
 _UP, _DOWN = _powers(_BASE, _PIECE), _powers(_INVERSE, _PIECE)
 
 
@@ -87,7 +87,7 @@ def _portions(table: pa.Table, key: str, column: str, most: int) -> Iterator[pa.
         start = end
 
 
-def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _pieces(texts: Iterable[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts put together into pieces of bounded size: bytes, and for each byte its text and offset there.
 
     Long texts are cut into pieces that overlap, so that each window is whole in one.
@@ -142,7 +142,7 @@ def _repeated_anchors(texts: DataFrame, length: int) -> tuple[bytes, bytes]:
     def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = []
-            for data, text, offset in _pieces([t.as_buffer().to_pybytes() for t in batch.column("text")], length):
+            for data, text, offset in _pieces((t.as_buffer().to_pybytes() for t in batch.column("text")), length):
                 _, anchor, sums = _anchored(data, text, offset, length)
                 at = anchor[np.diff(anchor, prepend=-1) != 0]
                 seen.append(_hashes(sums, at, at + _ANCHOR) >> np.uint64(64 - _SLICE_BITS - 6))
@@ -182,7 +182,7 @@ def _stretches(texts: DataFrame, length: int, anchors: tuple[bytes, bytes]) -> D
         for batch in batches:
             keys = batch.column("key").to_numpy()
             firsts = batch.column("first")
-            for data, text, offset in _pieces([t.as_buffer().to_pybytes() for t in batch.column("text")], length):
+            for data, text, offset in _pieces((t.as_buffer().to_pybytes() for t in batch.column("text")), length):
                 start, anchor, sums = _anchored(data, text, offset, length)
                 cell = (_hashes(sums, anchor, anchor + _ANCHOR) >> np.uint64(64 - _SLICE_BITS - 6)).astype(np.int64)
                 keep = bit(again, cell)
@@ -226,7 +226,7 @@ def _copied(stretches: DataFrame, passages: DataFrame, length: int, keep_first:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in chain.from_iterable(_portions(t, "core", "passage", _PIECE // 2) for t in whole_groups(batches, "core")):
+        for table in chain.from_iterable(_portions(t, "core", "passage", _PIECE) for t in whole_groups(batches, "core")):
             n, copies = (table[c].to_numpy() for c in ("n", "copies"))
             passages = table["passage"].to_pylist()
             lengths = np.array([len(p) for p in passages])
