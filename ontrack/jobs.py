@@ -11,19 +11,21 @@ session's shared working root (see ``ontrack.config``).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontrack import config, schemas
 from ontrack.functions import delivery
+from ontrack.functions.time_formats import FEED_TIME, ISO_TIME, format_counts, time_formats
 from ontrack.functions.times import utc_wall_clock
 from ontrack.operators.audit import row_counts
-from ontrack.operators import ranking, sketches
-from ontrack.operators.dedup import first_per_key
+from ontrack.operators import labels, ranking, sketches
+from ontrack.operators.dedup import first_per_key, latest_per_key
 from ontrack.plans import customers, drivers, evaluation, features, forecast, importance, kpis, modeling, prices, quality
 from ontrack.plans import reports, staging, warehouse
-from ontrack.sources import appends, csv_feed, fs, upsert, versioned
+from ontrack.sources import appends, csv_feed, feed_files, fs, parts, upsert, versioned
 from ontrack.sources.tables import (
     FEED, read_customer_markets, read_feed, read_holdout_scores, read_score_requests, table_path, written,
 )
@@ -540,6 +542,24 @@ def csv_feed_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_feed.read_csv(spark, path, schemas.RAW_FEED)
 
 
+def load_feed_files(spark: SparkSession, folder: str, *, time_patterns: Sequence[str] = (FEED_TIME, ISO_TIME),
+                    null_markers: Sequence[str] = feed_files.NULL_MARKERS, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Staged rows of all headed CSV files under ``folder``, whatever the order and choice of their columns.
+
+    Columns are matched by name; files without order_item_id are refused, and so are
+    time formats that contradict each other.  Each file's missing and unknown columns
+    and the times read in each format are written under a new folder.
+    """
+    formats = time_formats(time_patterns)
+    layouts = feed_files.headers(spark, folder, encoding)
+    raw = feed_files.read_by_header(spark, folder, schemas.RAW_FEED, required=["order_item_id"], position="src_pos",
+                                    null_markers=null_markers, encoding=encoding, multi_line=True)
+    out = config.fresh_dir(spark, "feed_load")
+    feed_files.layout_report(spark, layouts, schemas.RAW_FEED.fieldNames()).write.json(f"{out}/layouts")
+    format_counts(raw, staging.TIME_COLUMNS, formats).write.json(f"{out}/time_formats")
+    return staging.stage_feed(raw, formats)
+
+
 def _extraction_years(df: DataFrame) -> list[int]:
     """The distinct extraction years (a handful of values) that split the feed into increments."""
     return sorted(r[0] for r in df.select(F.year(utc_wall_clock("extracted_at"))).distinct().collect())
@@ -560,6 +580,51 @@ def table_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return appends.read_table(spark, root, schemas.STAGED)
 
 
+LABELS = ["delivery_status", "shipping_mode", "customer_segment", "category_name", "market", "type"]
+
+
+def conform_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the feed's labels and the one to use for each.
+
+    The feed in those spellings is written to a new folder, as a table of the same name: every
+    other job can run on that folder, and then counts ``late delivery `` as late.
+    """
+    feed = read_feed(spark, data_dir)
+    spellings = written(labels.label_spellings(feed, LABELS), "spellings")
+    labels.with_labels(feed, spellings, LABELS).write.parquet(table_path(config.fresh_dir(spark, "conformed"), FEED))
+    return spellings
+
+
+NO_MONTH = "none"
+
+
+def store_by_month(spark: SparkSession, staged_feed: DataFrame, root: str) -> None:
+    """Store the first row of each order line under the month of its order."""
+    lines = warehouse.fact_lines(staged_feed)
+    parts.store(spark, root, lines, F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit(NO_MONTH)))
+
+
+def reload_order_month(spark: SparkSession, staged_feed: DataFrame, root: str, month: str | None = None) -> None:
+    """Replace each line of one order month (``yyyy-MM``, default the latest) by its latest version.
+
+    Lines stay in their month, whatever the new version says, and no other month is read or written.
+    """
+    month = month or max((m for m in parts.folders(spark, root) if m != NO_MONTH), default=None)
+    if month is None:
+        return
+    lines = parts.read(spark, root, schemas.STAGED, [month]).select("order_item_id")
+    revised = staged_feed.join(lines, "order_item_id", "left_semi")
+    parts.replace(spark, root, month, latest_per_key(revised, UPSERT_KEYS, UPSERT_VERSION).select(schemas.STAGED.fieldNames()))
+
+
+def reload_order_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by order month and reload its latest month; the whole fact afterwards."""
+    feed, root = staged(spark, data_dir), config.fresh_dir(spark, "fact_by_month")
+    store_by_month(spark, feed, root)
+    reload_order_month(spark, feed, root)
+    return parts.read(spark, root, schemas.STAGED)
+
+
 UPSERT_KEYS = ["order_item_id"]
 UPSERT_VERSION = ["extracted_at", "src_pos"]
 

@@ -6,23 +6,31 @@ Values that do not fit a declared type become NULL instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontrack import schemas
+from ontrack.functions.time_formats import TimeFormat, parse_time
 from ontrack.functions.times import date_key, parse_feed_time
 
+TIME_COLUMNS = ("order_date_dateorders", "shipping_date_dateorders")
 _TIME_SOURCES = {"order_date": "order_date_dateorders", "shipping_date": "shipping_date_dateorders"}
 
 
-def stage_feed(raw: DataFrame) -> DataFrame:
-    """Raw feed rows in warehouse names and types (one output row per input row)."""
+def stage_feed(raw: DataFrame, formats: Sequence[TimeFormat] = ()) -> DataFrame:
+    """Raw feed rows in warehouse names and types (one output row per input row).
+
+    Times are read in the feed's own format, or in the first of ``formats`` that fits.
+    """
     sources = {v: k for k, v in schemas.FEED_RENAMES.items()}
     cols = []
     for field in schemas.STAGED.fields:
         name = field.name
         if name in _TIME_SOURCES:
-            cols.append(parse_feed_time(_TIME_SOURCES[name]).alias(name))
+            text = _TIME_SOURCES[name]
+            cols.append((parse_time(text, formats) if formats else parse_feed_time(text)).alias(name))
             continue
         src = F.col(sources.get(name, name))
         if raw.schema[sources.get(name, name)].dataType != field.dataType:

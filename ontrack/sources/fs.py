@@ -31,6 +31,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of all data files under ``path``, without those whose name or folder starts with "_" or "."."""
+    p, fs = _path(spark, path)
+    files, found = fs.listFiles(p, True), []
+    root = str(fs.getFileStatus(p).getPath().toString())
+    while files.hasNext():
+        name = str(files.next().getPath().toString())
+        if not any(part[:1] in "_." for part in name.removeprefix(root).strip("/").split("/")):
+            found.append(name)
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """The first line of a file, without its end."""
+    p, fs = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "ISO-8859-1"))
+        return str(reader.readLine() or "").encode("latin-1")
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small text file; fails if the file already exists."""
     p, fs = _path(spark, path)
