@@ -43,9 +43,13 @@ def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact_lines(staged(spark, data_dir))
 
 
+# Raise this when tables or models come out differently for the same feed, so that published ones are built anew.
+TABLE_LOGIC = 3
+
+
 def input_tag(spark: SparkSession, data_dir: str) -> str:
-    """Tag of one input feed: its folder and the feed file's size and modification time."""
-    return config.data_tag(data_dir + "#" + fs.signature(spark, table_path(data_dir, FEED)))
+    """Tag of what is built from one feed: its folder, its files' sizes and modification times, and the logic of the tables."""
+    return config.data_tag(f"{data_dir}#{TABLE_LOGIC}#" + fs.signature(spark, table_path(data_dir, FEED)))
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:

@@ -9,22 +9,18 @@ row of each order line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ontrack import schemas
 from ontrack.functions.times import calendar_columns, date_key
-from ontrack.operators.audit import (
-    foreign_key_violations,
-    key_violations,
-    not_null_violations,
-    row_counts,
-    union_all,
-)
+from ontrack.operators.audit import fact_violations, repeated_keys, row_counts
 from ontrack.operators.dedup import first_per_key
 from ontrack.operators.lookup import null_safe_lookup
 from ontrack.operators.sequence import dense_sequence
 from ontrack.sources import versioned
+from ontrack.sources.tables import written
 
 POS = "src_pos"
 GEO_KEYS = ["city", "state", "country", "market"]
@@ -133,13 +129,69 @@ def dim_geography(staged: DataFrame) -> DataFrame:
     return _conform(with_coords, schemas.DIM_GEOGRAPHY)
 
 
+def _candidates(staged: DataFrame) -> DataFrame:
+    """What each row may add to a dimension: kind, natural key, place in first-seen order, and attributes.
+
+    Places of orders (``role`` 0) come before those of customers (1).
+    """
+    none, text = F.lit(None), T.StringType()
+
+    def candidate(kind: str, *, number=none, texts=(), role: int = 0, given=None, **attributes) -> Column:
+        texts = [*map(F.col, texts), *[none] * (len(GEO_KEYS) - len(texts))]
+        parts = [F.lit(kind).alias("kind"), number.cast("long").alias("number"), *[t.cast(text).alias(k) for t, k in zip(texts, GEO_KEYS, strict=True)],
+                 F.lit(role).alias("role"), *[attributes.get(n, none).cast(t).alias(n) for n, t in _ATTRIBUTES.items()]]
+        row = F.struct(*parts)
+        return row if given is None else F.when(given, row)
+
+    day = lambda c: candidate("dim_date", number=F.unix_date(F.to_date(c)), given=F.col(c).isNotNull())
+    own = lambda name, key, parts: candidate(
+        name, number=F.col(key), given=F.col(key).isNotNull(), **{name: F.struct(*parts)})
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    found = F.array(
+        day("order_date"), day("shipping_date"), own("dim_customer", "customer_id", _CUSTOMER), own("dim_product", "product_card_id", _PRODUCT),
+        candidate("dim_shipping_mode", texts=["shipping_mode_name"], given=F.col("shipping_mode_name").isNotNull()),
+        candidate("dim_geography", texts=["order_city", "order_state", "order_country", "market"], region=F.col("order_region")),
+        candidate("dim_geography", texts=["customer_city", "customer_state", "customer_country", "market"], role=1),
+        candidate("spot", texts=["order_city", "order_country"], latitude=latitude, longitude=longitude, given=latitude.isNotNull() & longitude.isNotNull()),
+    )
+    return staged.select(POS, F.explode(F.array_compact(found)).alias("c")).select(POS, "c.*")
+
+
+_CUSTOMER = ["customer_segment", "customer_city", "customer_state", "customer_country", "customer_zipcode"]
+_PRODUCT = ["product_name", "product_price", "product_status", "category_id", "category_name", "department_id", "department_name"]
+_ATTRIBUTES = {
+    "dim_customer": T.StructType([schemas.STAGED[c] for c in _CUSTOMER]),
+    "dim_product": T.StructType([schemas.STAGED[c] for c in _PRODUCT]),
+    "region": T.StringType(), "latitude": schemas.COORD, "longitude": schemas.COORD,
+}
+
+
 def build_dimensions(staged: DataFrame) -> dict[str, DataFrame]:
+    """All five dimensions from one reading of the feed.
+
+    Every row gives its candidate members, one shuffle keeps the first of each,
+    and members of all dimensions are numbered together.  Results equal those of
+    the functions for single dimensions.
+    """
+    firsts = written(first_per_key(_candidates(staged), ["kind", "number", *GEO_KEYS], ["role", POS]), "members")
+    numbered = written(dense_sequence(
+        firsts.where(~F.col("kind").isin("spot", "dim_date")), ["role", POS], "key", groups=["kind"],
+        bucket_key=F.col("role") * F.lit(1.0e19) + F.col(POS)), "numbered")
+    members = lambda kind: numbered.where(F.col("kind") == kind)
+    days = firsts.where(F.col("kind") == "dim_date").select(F.date_from_unix_date(F.col("number").cast("int")).alias("d"))
+    spots = firsts.where(F.col("kind") == "spot").select(F.col("city"), F.col("state").alias("country"), "latitude", "longitude")
+    places = null_safe_lookup(
+        members("dim_geography").drop("latitude", "longitude"), spots, [("city", "city"), ("country", "country")],
+        [("latitude", "latitude"), ("longitude", "longitude")])
     return {
-        "dim_date": dim_date(staged),
-        "dim_customer": dim_customer(staged),
-        "dim_product": dim_product(staged),
-        "dim_geography": dim_geography(staged),
-        "dim_shipping_mode": dim_shipping_mode(staged),
+        "dim_date": _conform(days.select(*[c.alias(n) for n, c in calendar_columns("d").items()]), schemas.DIM_DATE),
+        "dim_customer": _conform(members("dim_customer").select(
+            F.col("key").alias("customer_key"), F.col("number").alias("customer_id"), "dim_customer.*"), schemas.DIM_CUSTOMER),
+        "dim_product": _conform(members("dim_product").select(
+            F.col("key").alias("product_key"), F.col("number").alias("product_card_id"), "dim_product.*"), schemas.DIM_PRODUCT),
+        "dim_geography": _conform(places.withColumnRenamed("key", "geography_key"), schemas.DIM_GEOGRAPHY),
+        "dim_shipping_mode": _conform(members("dim_shipping_mode").select(
+            F.col("key").alias("shipping_mode_key"), F.col("city").alias("shipping_mode_name")), schemas.DIM_SHIPPING_MODE),
     }
 
 
@@ -208,25 +260,30 @@ _PRIMARY_KEYS = {
 }
 
 
+_NATURAL_KEYS = {
+    "dim_customer": ["customer_id"],
+    "dim_product": ["product_card_id"],
+    "dim_shipping_mode": ["shipping_mode_name"],
+    "dim_date": ["full_date"],
+    "dim_geography": GEO_KEYS,
+}
+
+
 def constraint_audit(star: dict[str, DataFrame]) -> DataFrame:
     """Violations per rule: primary keys, natural keys, not-null and foreign keys.
 
-    A correct build reports 0 for all 19 rules.  A NULL foreign key is legal.
+    A correct build reports 0 for all 19 rules.  A NULL foreign key is legal, and
+    so are NULL parts of a place.  Each table is scanned once for all its own
+    rules; the fact's references are looked up on the way.
     """
-    frames = [key_violations(star[t], [k], f"pk:{t}") for t, k in _PRIMARY_KEYS.items()]
-    frames += [
-        key_violations(star["dim_customer"], ["customer_id"], "uk:dim_customer"),
-        key_violations(star["dim_product"], ["product_card_id"], "uk:dim_product"),
-        key_violations(star["dim_shipping_mode"], ["shipping_mode_name"], "uk:dim_shipping_mode"),
-        key_violations(star["dim_date"], ["full_date"], "uk:dim_date"),
-        key_violations(star["dim_geography"], GEO_KEYS, "uk:dim_geography", null_is_violation=False),
-        not_null_violations(star["fact_orders"], "order_id", "nn:fact_orders.order_id"),
-    ]
-    frames += [
-        foreign_key_violations(star["fact_orders"], col, star[dim], key, f"fk:fact_orders.{col}")
-        for col, dim, key in _FACT_FKS
-    ]
-    return union_all(frames)
+    keys = {
+        t: {f"pk:{t}": [_PRIMARY_KEYS[t]], f"uk:{t}": natural} for t, natural in _NATURAL_KEYS.items()
+    }
+    dimensions = repeated_keys({t: (star[t], rules) for t, rules in keys.items()}, nullable=["uk:dim_geography"])
+    fact = fact_violations(
+        star["fact_orders"], "order_item_id", "pk:fact_orders", {"nn:fact_orders.order_id": "order_id"},
+        {f"fk:fact_orders.{column}": (column, star[dim], key) for column, dim, key in _FACT_FKS})
+    return dimensions.unionByName(fact)
 
 
 def star_denormalize(star: dict[str, DataFrame]) -> DataFrame:
