@@ -23,7 +23,7 @@ from ontrack.functions.times import utc_wall_clock
 from ontrack.operators.audit import row_counts
 from ontrack.operators import labels, ranking, sketches
 from ontrack.operators.dedup import first_per_key, latest_per_key
-from ontrack.plans import customers, drivers, evaluation, features, forecast, importance, kpis, modeling, prices, quality
+from ontrack.plans import customers, drivers, evaluation, features, forecast, growing, importance, kpis, modeling, prices, quality
 from ontrack.plans import reports, staging, warehouse
 from ontrack.sources import appends, csv_feed, feed_files, fs, parts, upsert, versioned
 from ontrack.sources.tables import (
@@ -182,6 +182,18 @@ def segment_profitability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.segment_profitability(customer_lines(spark, data_dir))
 
 
+def kpi_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs as they stood after each month of extraction, taken in one by one."""
+    feed = staged(spark, data_dir)
+    month = F.date_format(utc_wall_clock("extracted_at"), "yyyy-MM")
+    growing_views = growing.GrowingViews(spark, config.fresh_dir(spark, "kpi_history"))
+    for name in sorted(r[0] for r in feed.select(month).distinct().collect()):
+        start = _dt.datetime.strptime(name, "%Y-%m").replace(tzinfo=_dt.timezone.utc)
+        end = (start + _dt.timedelta(days=31)).replace(day=1)
+        growing_views.take(name, feed.where((F.col("extracted_at") >= F.lit(start)) & (F.col("extracted_at") < F.lit(end))))
+    return growing_views.history().select(F.to_date("increment", "yyyy-MM").alias("as_of_month"), "*").drop("increment")
+
+
 def monthly_delivery_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_delivery_trend(fact_lines(spark, data_dir))
 

@@ -55,7 +55,13 @@ def kpi_summary(lines: DataFrame) -> DataFrame:
         F.sum("sales").alias("sales"),
         F.sum("order_profit_per_order").alias("profit"),
     )
+    return summary_from_sums(agg)
+
+
+def summary_from_sums(agg: DataFrame, *keep: str) -> DataFrame:
+    """The headline KPIs from their sums, after the columns ``keep``."""
     return agg.select(
+        *keep,
         F.col("n").cast("long").alias("total_order_lines"),
         F.col("orders").cast("long").alias("total_orders"),
         pct(F.col("otif"), F.col("n")).alias("otif_rate_pct"),
@@ -149,6 +155,11 @@ def market_performance(lines: DataFrame) -> DataFrame:
         F.sum("sales").alias("sales"),
         F.sum("order_profit_per_order").alias("profit"),
     )
+    return market_from_sums(agg)
+
+
+def market_from_sums(agg: DataFrame) -> DataFrame:
+    """The market view from its sums."""
     return agg.select(
         "market",
         F.col("n").cast("long").alias("volume"),
@@ -178,6 +189,11 @@ def category_demand_monthly(lines: DataFrame) -> DataFrame:
         F.sum("sales").cast("decimal(22,2)").alias("sales"),
         F.sum("order_profit_per_order").cast("decimal(22,2)").alias("profit"),
     )
+    return demand_from_sums(agg)
+
+
+def demand_from_sums(agg: DataFrame) -> DataFrame:
+    """The demand view from its sums."""
     return agg.select(
         "year", "month_number", "month_name", "category_name",
         F.col("order_lines").cast("long"), "units_sold", "sales", "profit",
@@ -194,6 +210,11 @@ def route_stats(lines: DataFrame) -> DataFrame:
         F.count("delay_days").alias("delay_n"),
         _count_flag(F.col("is_late")).alias("late"),
     )
+    return routes_from_sums(agg)
+
+
+def routes_from_sums(agg: DataFrame) -> DataFrame:
+    """Route statistics from their sums."""
     return agg.select(
         "origin_market", "destination_country",
         F.col("n").cast("long").alias("shipment_count"),
@@ -210,7 +231,11 @@ def route_order() -> list[Column]:
 
 def problem_routes(lines: DataFrame, min_support: int = 50, limit: int = 20) -> DataFrame:
     """The ``limit`` routes with the highest rounded mean delay among routes with enough lines."""
-    return route_stats(lines).where(F.col("shipment_count") >= min_support).orderBy(*route_order()).limit(limit)
+    return worst_of(route_stats(lines), min_support, limit)
+
+
+def worst_of(routes: DataFrame, min_support: int = 50, limit: int = 20) -> DataFrame:
+    return routes.where(F.col("shipment_count") >= min_support).orderBy(*route_order()).limit(limit)
 
 
 def segment_profitability(lines: DataFrame) -> DataFrame:
@@ -228,6 +253,11 @@ def segment_profitability(lines: DataFrame) -> DataFrame:
         F.sum("order_profit_per_order").alias("profit"),
         _count_flag(F.col("is_late")).alias("late"),
     )
+    return segments_from_sums(agg)
+
+
+def segments_from_sums(agg: DataFrame) -> DataFrame:
+    """The segment view from its sums."""
     return agg.select(
         "customer_segment",
         F.col("orders").cast("long").alias("unique_orders"),
