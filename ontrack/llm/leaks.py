@@ -62,12 +62,13 @@ def _passages(same: Column, n_words: Column, least_words: int, percent: int) ->
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least_words: int = 13, percent: int = 80) -> DataFrame:
-    """Documents that hold benchmark passages: doc_id and ``leaks`` (item_id, start, end, matched).
+    """Documents that hold benchmark passages: doc_id, ``leaks`` (item_id, start, end, matched) and ``contaminated``.
 
     A passage counts if, on one alignment, it has at least ``least_words``
     words of which ``percent`` % match, or if ``percent`` % of the whole item
     match.  Offsets count words.  Items of fewer than eight words count only
-    where all their words stand; null and empty texts hold nothing.  Rows
+    where all their words stand; they are reported, but since any text may say
+    "yes", they alone do not make a document ``contaminated``.  Null and empty texts hold nothing.  Rows
     without an id are left out, since they cannot be named; repeated rows are
     checked once.
     """
@@ -87,9 +88,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, least_words: int = 13,
     near = whole.join(named, "doc").select("doc", words(F.col("text")).alias("words")).distinct().join(hits, "doc")
     size = F.size("item_words")
     same = F.filter(F.sequence(F.lit(0), size - 1), lambda i: F.get("words", i + F.col("shift")) == F.get("item_words", i))
-    found = near.select("doc", "item", "shift", F.explode(_passages(same, size, least_words, percent)).alias("p"))
+    found = near.select("doc", "item", "shift", (size >= SPAN).alias("telling"), F.explode(_passages(same, size, least_words, percent)).alias("p"))
     leak = F.struct(
         F.col("item").alias("item_id"), (F.col("p.first") + F.col("shift")).alias("start"),
         (F.col("p.last") + F.col("shift")).alias("end"), F.col("p.matched").alias("matched"),
     )
-    return found.groupBy(F.col("doc").alias("doc_id")).agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
+    return found.groupBy(F.col("doc").alias("doc_id")).agg(
+        F.sort_array(F.collect_set(leak)).alias("leaks"), F.bool_or("telling").alias("contaminated"))

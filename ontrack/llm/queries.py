@@ -70,11 +70,11 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items of which it holds a passage, and where."""
+    """For each document, the benchmark items of which it holds a passage, where, and whether they tell of a leak."""
     docs = read(spark, data_dir, "documents")
     found = leaks.find_leaks(docs, read(spark, data_dir, "benchmark"))
     return docs.select(F.col("doc_id").cast("long")).join(found, "doc_id", "left").select(
-        "doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
+        "doc_id", F.coalesce("contaminated", F.lit(False)).alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
     )
 
 
