@@ -41,7 +41,7 @@ def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold passages of the benchmark."""
-    return _without(docs, find_leaks(docs, read(spark, sf_dir, "benchmark")))
+    return _without(docs, find_leaks(docs, read(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
