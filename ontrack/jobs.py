@@ -156,11 +156,10 @@ def _first_customer_rows(st: DataFrame) -> DataFrame:
     return first_per_key(st.select("customer_id", "customer_segment", "src_pos"), ["customer_id"], ["src_pos"])
 
 
-def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact lines whose category is that of their product member."""
+def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand by the categories of product members."""
     st = staged(spark, data_dir)
-    products = _first_product_rows(st).select("product_card_id", "category_name")
-    return warehouse.fact_lines(st).drop("category_name").join(products, "product_card_id", "left")
+    return kpis.category_demand_monthly(warehouse.fact_lines(st), _first_product_rows(st))
 
 
 def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +170,7 @@ def customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_demand_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.category_demand_monthly(product_lines(spark, data_dir))
+    return category_demand(spark, data_dir)
 
 
 def problem_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +228,7 @@ def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast; its backtest error is written beside it, with that of repeating last year."""
-    rows = written(forecast.demand_forecast(kpis.category_demand_monthly(product_lines(spark, data_dir))), "forecast")
+    rows = written(forecast.demand_forecast(category_demand(spark, data_dir)), "forecast")
     forecast.backtest_error(rows).write.json(config.fresh_dir(spark, "forecast_error"))
     return rows.drop("last_year_units")
 
@@ -243,7 +242,7 @@ def domain_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_category_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_category_trend(kpis.category_demand_monthly(product_lines(spark, data_dir)))
+    return reports.top_category_trend(category_demand(spark, data_dir))
 
 
 def worst_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:

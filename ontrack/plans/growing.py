@@ -155,10 +155,7 @@ class GrowingViews:
 
         firsts = first_per_key(self._read("members", MEMBERS), ["kind", "id"], ["src_pos"])
         label = lambda kind, key, name: firsts.where(F.col("kind") == kind).select(F.col("id").alias(key), F.col("label").alias(name))
-        demand = by("demand", *_GRAINS["demand"]).where("year IS NOT NULL").join(
-            label("product", "product_card_id", "category_name"), "product_card_id", "left")
-        demand = demand.groupBy("year", "month_number", "month_name", "category_name").agg(
-            F.sum("n").alias("order_lines"), F.sum("units").alias("units_sold"), *[F.sum(m).cast("decimal(22,2)").alias(m) for m in ("sales", "profit")])
+        demand = by("demand", *_GRAINS["demand"]).where("year IS NOT NULL")
         orders = by("order", *_GRAINS["order"]).join(label("customer", "customer_id", "customer_segment"), "customer_id", "left")
         segments = orders.groupBy("customer_segment").agg(
             F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
@@ -168,7 +165,7 @@ class GrowingViews:
             "vw_kpi_summary": self._headline(sums),
             "vw_shipping_mode_scorecard": kpis.scorecard_from_sums(by("flow", "shipping_mode_name").where("shipping_mode_name IS NOT NULL")),
             "vw_market_performance": kpis.market_from_sums(by("flow", "market")),
-            "vw_category_demand_monthly": kpis.demand_from_sums(demand),
+            "vw_category_demand_monthly": kpis.demand_by_category(demand, label("product", "product_card_id", "category_name")),
             "vw_top_problem_routes": kpis.worst_of(kpis.routes_from_sums(routes)),
             "vw_customer_segment_profitability": kpis.segments_from_sums(segments),
         }

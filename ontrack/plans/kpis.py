@@ -171,25 +171,31 @@ def market_from_sums(agg: DataFrame) -> DataFrame:
     ).orderBy(F.desc("volume"), F.asc_nulls_last("market"))
 
 
-def category_demand_monthly(lines: DataFrame) -> DataFrame:
+def category_demand_monthly(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per order month and product category: lines, units, sales and profit.
 
-    ``category_name`` must be the category of the line's product member (the
-    product's first row), so a line's own spelling never splits a product
-    across groups; a NULL category is its own group.
+    The category is that of the line's product member (``products``: product_card_id
+    and category_name), so a line's own spelling never splits a product; a NULL
+    category is its own group.  Lines are summed by product before products are
+    looked up, so a product on many lines costs no more than another.
     """
-    agg = lines.where(F.col("order_date").isNotNull()).groupBy(
-        F.year("order_date").cast("int").alias("year"),
-        F.month("order_date").cast("int").alias("month_number"),
+    month = [
+        F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month_number"),
         F.date_format("order_date", "MMMM").alias("month_name"),
-        "category_name",
-    ).agg(
-        _lines_count().alias("order_lines"),
-        F.sum(F.col("order_item_quantity").cast("long")).alias("units_sold"),
-        F.sum("sales").cast("decimal(22,2)").alias("sales"),
-        F.sum("order_profit_per_order").cast("decimal(22,2)").alias("profit"),
+    ]
+    by_product = lines.where(F.col("order_date").isNotNull()).groupBy(*month, "product_card_id").agg(
+        _lines_count().alias("n"), F.sum(F.col("order_item_quantity").cast("long")).alias("units"),
+        F.sum("sales").alias("sales"), F.sum("order_profit_per_order").alias("profit"),
     )
-    return demand_from_sums(agg)
+    return demand_by_category(by_product, products)
+
+
+def demand_by_category(by_product: DataFrame, products: DataFrame) -> DataFrame:
+    """The demand view from sums by month and product."""
+    known = by_product.join(products.select("product_card_id", "category_name"), "product_card_id", "left")
+    return demand_from_sums(known.groupBy("year", "month_number", "month_name", "category_name").agg(
+        F.sum("n").alias("order_lines"), F.sum("units").alias("units_sold"),
+        *[F.sum(m).cast("decimal(22,2)").alias(m) for m in ("sales", "profit")]))
 
 
 def demand_from_sums(agg: DataFrame) -> DataFrame:

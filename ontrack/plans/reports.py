@@ -73,7 +73,9 @@ def kpi_views(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "vw_kpi_summary": kpis.kpi_summary(star_lines(star)),
         "vw_shipping_mode_scorecard": kpis.mode_scorecard(star_lines(star, "shipping_mode_name")),
         "vw_market_performance": kpis.market_performance(star_lines(star, "market")),
-        "vw_category_demand_monthly": kpis.category_demand_monthly(star_lines(star, "order_date", "category_name")),
+        "vw_category_demand_monthly": kpis.category_demand_monthly(
+            star_lines(star, "order_date").withColumnRenamed("product_key", "product_card_id"),
+            star["dim_product"].select(F.col("product_key").alias("product_card_id"), "category_name")),
         "vw_top_problem_routes": kpis.problem_routes(star_lines(star, "market", "customer_country")),
         "vw_customer_segment_profitability": kpis.segment_profitability(
             star_lines(star, "customer_id", "customer_segment")),

@@ -52,7 +52,7 @@ def test_drift_of_a_side_without_rows_is_unknown(spark, sf0001, training):
 
 
 def test_forecast_beats_repeating_last_year(spark, sf001):
-    demand = jobs.kpis.category_demand_monthly(jobs.product_lines(spark, sf001))
+    demand = jobs.category_demand(spark, sf001)
     rows = forecast.demand_forecast(demand).toPandas()
     assert (rows.groupby("category_name").size() == 12).all()
     assert rows["forecast_units"].notna().all() and (rows["forecast_units"] >= 0).all()

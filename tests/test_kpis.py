@@ -47,7 +47,8 @@ def test_problem_routes_respects_support(spark):
 
 
 def test_category_demand_drops_bad_dates(spark):
-    out = kpis.category_demand_monthly(_lines(spark))
+    lines = _lines(spark)
+    out = kpis.category_demand_monthly(lines, lines.dropDuplicates(["product_card_id"]))
     assert sum(r["order_lines"] for r in out.collect()) == 6
 
 
