@@ -23,8 +23,8 @@ from ontrack.functions.times import utc_wall_clock
 from ontrack.operators.audit import row_counts
 from ontrack.operators import labels, ranking, sketches
 from ontrack.operators.dedup import first_per_key, latest_per_key
-from ontrack.plans import customers, drivers, evaluation, features, forecast, growing, importance, kpis, modeling, prices, quality
-from ontrack.plans import reports, staging, warehouse
+from ontrack.plans import calibration, consolidation, customers, drivers, evaluation, explanation, features, forecast, growing
+from ontrack.plans import importance, kpis, modeling, prices, quality, reports, staging, warehouse
 from ontrack.sources import appends, csv_feed, feed_files, fs, parts, upsert, versioned
 from ontrack.sources.tables import (
     FEED, read_customer_markets, read_feed, read_holdout_scores, read_score_requests, table_path, written,
@@ -222,6 +222,10 @@ def reorder_after_late_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.reorder_after_late(fact_lines(spark, data_dir))
 
 
+def consolidate_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consolidation.consolidate_shipments(fact_lines(spark, data_dir))
+
+
 def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.product_price_history(fact_lines(spark, data_dir))
 
@@ -418,6 +422,16 @@ def cutoff_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cutoff_summary(read_holdout_scores(spark, data_dir))
 
 
+def calibration_root(spark: SparkSession, data_dir: str) -> str:
+    return config.job_dir(spark, "calibration", config.data_tag(data_dir))
+
+
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate each model's hold-out scores and publish the result for later scoring."""
+    fitted = calibration.calibrate(read_holdout_scores(spark, data_dir))
+    return calibration.save(spark, fitted, calibration_root(spark, data_dir))
+
+
 def metrics_report_job(spark: SparkSession, data_dir: str, run_at: _dt.datetime | None = None) -> DataFrame:
     """The report of the hold-out models, also written as JSON under a new folder."""
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
@@ -521,6 +535,36 @@ def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored")
 
 
+def backtest_late_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's lines scored by a model of earlier quarters; rows and AUC per quarter go to a new folder."""
+    day = F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")
+    quarters = published_star(spark, data_dir)["fact_orders"].select(
+        "order_item_id", F.trunc(day, "quarter").alias("quarter_start"))
+    scored, report = modeling.backtest(training_rows(spark, data_dir).join(quarters, "order_item_id"))
+    report.coalesce(1).write.json(config.fresh_dir(spark, "backtest_report"))
+    return scored
+
+
+def explain_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raises or lowers each request's risk, by the saved logistic model."""
+    model = modeling.load_candidate(spark, trained_root(spark, data_dir), modeling.LOGISTIC)
+    split = split_of(spark, data_dir).where(F.col("split") == "train").select("order_item_id")
+    train = training_rows(spark, data_dir).join(split, "order_item_id")
+    return explanation.explain_scores(model, train, modeling.request_rows(read_score_requests(spark, data_dir)))
+
+
+def compare_shipping_modes(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Each request scored under every shipping mode and its usual promise; fails when no model is saved under ``root``."""
+    _, model = modeling.load_selected(spark, root)
+    modes = kpis.sla_reset_proposal(fact_lines(spark, data_dir)).select("shipping_mode_name", "promised_days")
+    promises = {r[0]: r[1] for r in modes.collect()}  # a handful of modes
+    return explanation.compare_modes(model, modeling.request_rows(read_score_requests(spark, data_dir)), promises)
+
+
+def compare_shipping_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_shipping_modes(spark, data_dir, trained_root(spark, data_dir))
+
+
 def permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = modeling.load_selected(spark, trained_root(spark, data_dir))
     return importance.permutation_importance(model, test_rows(spark, data_dir))

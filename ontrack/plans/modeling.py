@@ -140,6 +140,33 @@ def compare_without(training: DataFrame, split: DataFrame, feature: str) -> Data
     return scored.select("order_item_id", "is_late", feature, "score_with", "score_without")
 
 
+def backtest(dated: DataFrame, warm_up: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Score each quarter's rows with a logistic model fitted on all earlier quarters alone.
+
+    ``dated`` is training rows with ``quarter_start``.  The first ``warm_up``
+    quarters are only trained on, and a quarter is left out while all rows before
+    it have the same label.  Returns the scored rows, and per scored quarter its
+    train rows, test rows and exact AUC (NULL where the quarter has one label).
+    """
+    spark = dated.sparkSession
+    rows = written(dated.where(F.col("quarter_start").isNotNull()), "backtest_rows")
+    quarters = rows.groupBy("quarter_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("is_late").alias("late")).orderBy("quarter_start").collect()
+    scored = rows.select("order_item_id", "quarter_start", "is_late", F.lit(0.0).alias("score")).limit(0)
+    sizes, seen, late = [], 0, 0
+    for i, q in enumerate(quarters):
+        if i >= warm_up and 0 < late < seen:
+            earlier = rows.where(F.col("quarter_start") < F.lit(q["quarter_start"]))
+            model = fit_candidate(LOGISTIC, earlier, fit_feature_transform(earlier))
+            own = rows.where(F.col("quarter_start") == F.lit(q["quarter_start"]))
+            scored = scored.union(written(score(model, own, ["order_item_id", "quarter_start", "is_late"]), "backtest_scores"))
+            sizes.append((q["quarter_start"], seen, q["rows"]))
+        seen, late = seen + q["rows"], late + q["late"]
+    auc = ranking.roc_auc(scored, ["quarter_start"]).select("quarter_start", "roc_auc")
+    report = spark.createDataFrame(sizes, "quarter_start date, train_rows long, test_rows long").join(auc, "quarter_start", "left")
+    return scored, report
+
+
 class ModelMissing(FileNotFoundError):
     """No saved model where one was expected."""
 
