@@ -7,7 +7,9 @@ the others is dealt out by the part that all windows of a stretch contain, so
 that equal windows meet in one task.  There a suffix array over the different
 stretches, sorted to ``length`` bytes, shows for each position whether the
 previous or next smaller position in suffix order shares those bytes: then its
-longest previous factor is at least ``length``, and it is a later copy.
+longest previous factor is at least ``length``, and it is a later copy.  Where
+more stretches share a part than one task should hold, their windows are
+compared by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from ontrack.llm.storage import hinted, stored, whole_groups
 _ANCHOR = 50
 _STRETCH = 76  # windows of an anchor that are handled together
 _SLICES, _SLICE_BITS = 64, 21  # anchors are counted in 2**27 cells, whatever the corpus
-_POPULAR = 5000
+_CROWDED = 5000  # stretches with one core, beyond which different ones are not compared in one task
 _PIECE = 1 << 18  # bytes that are worked on at once; arrays over them take some 100 times as much
 _UP, _DOWN = _powers(_BASE, _PIECE), _powers(_INVERSE, _PIECE)
 
@@ -135,8 +137,8 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed((sums[end] - sums[start]) * _DOWN[start])
 
 
-def _repeated_anchors(texts: DataFrame, length: int) -> tuple[bytes, bytes]:
-    """Bit for each cell of anchor hashes: seen at least twice, and seen very often."""
+def _repeated_anchors(texts: DataFrame, length: int) -> bytes:
+    """Bit for each cell of anchor hashes: seen at least twice."""
     cells = 1 << _SLICE_BITS
 
     def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,46 +161,38 @@ def _repeated_anchors(texts: DataFrame, length: int) -> tuple[bytes, bytes]:
                 np.add.at(own, np.frombuffer(seen.as_buffer(), np.int32), 1)
         for i, own in counts.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i], pa.int32()), *[pa.array([np.packbits(own > n).tobytes()]) for n in (1, _POPULAR)]],
-                ["slice", "again", "popular"],
-            )
+                [pa.array([i], pa.int32()), pa.array([np.packbits(own > 1).tobytes()])], ["slice", "again"])
 
     rows = texts.select("text").mapInArrow(see, "slice int, seen binary").repartition(_SLICES, "slice")
-    found = {r["slice"]: r for r in rows.mapInArrow(add, "slice int, again binary, popular binary").collect()}
-    none = bytes(cells // 8)
-    return tuple(b"".join(found[i][kind] if i in found else none for i in range(_SLICES)) for kind in ("again", "popular"))
-
+    found = {r["slice"]: r["again"] for r in rows.mapInArrow(add, "slice int, again binary").collect()}
+    return b"".join(found.get(i, bytes(cells // 8)) for i in range(_SLICES))
 
-def _stretches(texts: DataFrame, length: int, anchors: tuple[bytes, bytes]) -> DataFrame:
-    """Stretches of windows around repeated anchors, keyed by ``core``, the bytes that all their windows contain.
 
-    Very frequent anchors get a stretch for each window, which is then its own core.
-    """
+def _stretches(texts: DataFrame, length: int, anchors: bytes) -> DataFrame:
+    """Stretches of windows around repeated anchors, keyed by ``core``, the bytes that all their windows contain."""
     shared = texts.sparkSession.sparkContext.broadcast(anchors)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again, popular = (np.frombuffer(b, np.uint8) for b in shared.value)
-        bit = lambda bits, cell: (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+        again = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             keys = batch.column("key").to_numpy()
             firsts = batch.column("first")
             for data, text, offset in _pieces((t.as_buffer().to_pybytes() for t in batch.column("text")), length):
                 start, anchor, sums = _anchored(data, text, offset, length)
                 cell = (_hashes(sums, anchor, anchor + _ANCHOR) >> np.uint64(64 - _SLICE_BITS - 6)).astype(np.int64)
-                keep = bit(again, cell)
-                start, anchor, cell = start[keep], anchor[keep], cell[keep]
+                keep = (again[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+                start, anchor = start[keep], anchor[keep]
                 if not len(start):
                     continue
-                wide = np.where(bit(popular, cell), 1, _STRETCH)
-                block = (anchor - start) // wide
+                block = (anchor - start) // _STRETCH
                 border = (np.diff(start, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0)
                 at = np.flatnonzero(border)
                 n = np.diff(np.append(at, len(start)))
-                begin, anchor, block, wide = start[at], anchor[at], block[at], wide[at]
+                begin, anchor, block = start[at], anchor[at], block[at]
                 end = begin + n - 1 + length
-                core = _hashes(sums, anchor - block * wide, anchor - (block + 1) * wide + 1 + length)
+                core = _hashes(sums, anchor - block * _STRETCH, anchor - (block + 1) * _STRETCH + 1 + length)
                 raw = data.tobytes()
-                passages = [raw[a:b] if w > 1 else None for a, b, w in zip(begin.tolist(), end.tolist(), wide.tolist(), strict=True)]
+                passages = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(core.view(np.int64)), pa.array(_hashes(sums, begin, end).view(np.int64)), firsts.take(pa.array(text[begin])),
                     pa.array(keys[text[begin]]), pa.array(offset[begin]), pa.array(n), pa.array(passages, pa.binary()),
@@ -207,6 +201,41 @@ def _stretches(texts: DataFrame, length: int, anchors: tuple[bytes, bytes]) -> D
     return texts.mapInArrow(cut, "core long, mark long, first long, key long, start long, n long, passage binary")
 
 
+def _windows(n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of passages put end to end, ``n`` windows in each: its passage, its number there, and its start."""
+    sizes = n + length - 1
+    row = np.repeat(np.arange(len(n)), n)
+    window = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    return row, window, (np.cumsum(sizes) - sizes)[row] + window
+
+
+def _shared_windows(different: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Windows that occur in several of the ``different`` stretches, or all of them but the first, as ``_copied`` returns them."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = max(1, _PIECE // (length + _STRETCH))
+        for part in (batch.slice(at, most) for batch in batches for at in range(0, len(batch), most)):
+            data = np.frombuffer(b"".join(part.column("passage").to_pylist()), np.uint8)
+            sums = np.concatenate(([np.uint64(0)], np.cumsum(_LETTERS[data] * _UP[: len(data)])))
+            row, window, start = _windows(part.column("n").to_numpy(), length)
+            own = [part.column(c).take(pa.array(row)) for c in ("core", "mark", "place", "copies")]
+            yield pa.RecordBatch.from_arrays(
+                [*own, pa.array(window), pa.array(_hashes(sums, start, start + length).view(np.int64))],
+                ["core", "mark", "place", "copies", "window", "hash"])
+
+    kind = "core long, mark long, place struct<first:long,key:long,start:long>, copies long, window long, hash long"
+    windows = different.mapInArrow(split, kind)
+    here = F.struct("place", "window")
+    firsts = [F.min(here).alias("earliest")] if keep_first else []
+    shared = windows.groupBy("core", "hash").agg(F.count("*").alias("n"), *firsts).where("n > 1").drop("n")
+    found = windows.join(hinted(stored(shared, "windows"), 1_000_000), ["core", "hash"])
+    found = found.where(here != F.col("earliest") if keep_first else F.col("copies") == 1)
+    each = found.groupBy("core", "mark", "place").agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    runs = each.select("core", "mark", "place", F.posexplode("windows").alias("i", "window"))
+    return runs.groupBy("core", "mark", "place", (F.col("window") - F.col("i")).alias("run")).agg(
+        F.min("window").alias("low"), (F.max("window") + 1).alias("high"), F.lit(1 if keep_first else 0).alias("who")).drop("run")
+
+
 def _copied(stretches: DataFrame, passages: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Windows (low to high, exclusive) of stretches that are copies, and for which occurrences that holds.
 
@@ -219,21 +248,18 @@ def _copied(stretches: DataFrame, passages: DataFrame, length: int, keep_first:
     equal = equal.where("copies > 1").select(
         "core", "mark", "place", F.lit(0).cast("long").alias("low"), "high", F.lit(2 if keep_first else 0).alias("who")
     )
-    mixed_cores = stretches.groupBy("core").agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a <> b").select("core")
+    cores = stretches.groupBy("core").agg(F.min("mark").alias("a"), F.max("mark").alias("b"), F.count("*").alias("all"))
+    mixed_cores = cores.where("a <> b").select("core", (F.col("all") > _CROWDED).alias("crowded"))
     some = passages.join(hinted(stored(mixed_cores, "cores"), 2_000_000), "core")
-    different = some.groupBy("core", "mark").agg(
-        place, F.count("*").alias("copies"), F.first("n").alias("n"), F.first("passage").alias("passage")
-    )
+    different = stored(some.groupBy("core", "mark", "crowded").agg(
+        place, F.count("*").alias("copies"), F.first("n").alias("n"), F.first("passage").alias("passage")), "different")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in chain.from_iterable(_portions(t, "core", "passage", _PIECE) for t in whole_groups(batches, "core")):
             n, copies = (table[c].to_numpy() for c in ("n", "copies"))
             passages = table["passage"].to_pylist()
-            lengths = np.array([len(p) for p in passages])
-            begin = np.cumsum(lengths) - lengths
-            row = np.repeat(np.arange(len(n)), n)
-            window = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            later, source = later_copies(np.frombuffer(b"".join(passages), np.uint8), begin[row] + window, length)
+            row, window, start = _windows(n, length)
+            later, source = later_copies(np.frombuffer(b"".join(passages), np.uint8), start, length)
             found = np.flatnonzero(later if keep_first else (later | source) & (copies[row] == 1))
             edge = (np.diff(found, prepend=-2) != 1) | (np.diff(row[found], prepend=-1) != 0)
             first, last = found[edge], found[np.append(edge[1:], True)] if len(found) else found
@@ -245,9 +271,10 @@ def _copied(stretches: DataFrame, passages: DataFrame, length: int, keep_first:
                 ["core", "mark", "place", "low", "high", "who"],
             )
 
-    ordered = different.repartition("core").sortWithinPartitions("core", "place")
+    ordered = different.where("NOT crowded").repartition("core").sortWithinPartitions("core", "place")
     kind = "core long, mark long, place struct<first:long,key:long,start:long>, low long, high long, who int"
-    return equal.union(ordered.mapInArrow(compare, kind))
+    return equal.union(ordered.mapInArrow(compare, kind)).union(
+        _shared_windows(different.where("crowded"), length, keep_first))
 
 
 def cut_repeats(docs: DataFrame, *, length: int = 200, keep_first: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from ontrack.llm import repeats
 from ontrack.llm.jaccard import similar_documents
 from ontrack.llm.repeats import cut_repeats
 from ontrack.llm.shingles import word_hashes
@@ -55,7 +56,9 @@ def test_similar_documents_equal_all_pairs(spark, words, percent):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeats_are_cut_as_by_brute_force(spark, keep_first):
+@pytest.mark.parametrize("crowded", [5000, 3, 0])
+def test_repeats_are_cut_as_by_brute_force(spark, monkeypatch, keep_first, crowded):
+    monkeypatch.setattr(repeats, "_CROWDED", crowded)
     rows, length = made_up_texts(), 100
     texts = [(t or "").encode() for _, t in rows]
     seen: dict[bytes, list[tuple[int, int]]] = {}
