@@ -2,9 +2,10 @@
 
 A passage counts from ``length`` bytes on.  Every window of that length is
 assigned to an anchor inside it: the short string with the lowest hash, which
-equal windows share.  Anchors seen once need no further look.  The text around
-the others is dealt out by the part that all windows of a stretch contain, so
-that equal windows meet in one task.  There a suffix array over the different
+equal windows share.  Neighbouring windows of an anchor form a stretch, known by
+its core, the part that all its windows contain.  Cores seen once need no
+further look.  The other stretches are dealt out by core, so that equal windows
+meet in one task.  There a suffix array over the different
 stretches, sorted to ``length`` bytes, shows for each position whether the
 previous or next smaller position in suffix order shares those bytes: then its
 longest previous factor is at least ``length``, and it is a later copy.  Where
@@ -28,7 +29,7 @@ from ontrack.llm.storage import hinted, stored, whole_groups
 
 _ANCHOR = 50
 _STRETCH = 76  # windows of an anchor that are handled together
-_SLICES, _SLICE_BITS = 64, 21  # anchors are counted in 2**27 cells, whatever the corpus
+_SLICES, _SLICE_BITS = 64, 21  # cores are counted in 2**27 cells, whatever the corpus
 _CROWDED = 5000  # stretches with one core, beyond which different ones are not compared in one task
 _PIECE = 1 << 18  # bytes that are worked on at once; arrays over them take some 100 times as much
 _UP, _DOWN = _powers(_BASE, _PIECE), _powers(_INVERSE, _PIECE)
@@ -137,18 +138,30 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed((sums[end] - sums[start]) * _DOWN[start])
 
 
-def _repeated_anchors(texts: DataFrame, length: int) -> bytes:
-    """Bit for each cell of anchor hashes: seen at least twice."""
+def _cores(data: np.ndarray, text: np.ndarray, offset: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Stretches: first window, number of windows, and hash of the core; and the sums of ``_anchored``."""
+    start, anchor, sums = _anchored(data, text, offset, length)
+    block = (anchor - start) // _STRETCH
+    at = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+    n = np.diff(np.append(at, len(start)))
+    begin = anchor[at] - block[at] * _STRETCH
+    return start[at], n, _hashes(sums, begin, begin - _STRETCH + 1 + length), sums
+
+
+def _cells(core: np.ndarray) -> np.ndarray:
+    return (core >> np.uint64(64 - _SLICE_BITS - 6)).astype(np.int64)
+
+
+def _repeated_cores(texts: DataFrame, length: int) -> bytes:
+    """Bit for each cell of core hashes: seen at least twice."""
     cells = 1 << _SLICE_BITS
 
     def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = []
             for data, text, offset in _pieces((t.as_buffer().to_pybytes() for t in batch.column("text")), length):
-                _, anchor, sums = _anchored(data, text, offset, length)
-                at = anchor[np.diff(anchor, prepend=-1) != 0]
-                seen.append(_hashes(sums, at, at + _ANCHOR) >> np.uint64(64 - _SLICE_BITS - 6))
-            places = np.sort(np.concatenate(seen or [np.zeros(0, np.uint64)])).astype(np.int64)
+                seen.append(_cells(_cores(data, text, offset, length)[2]))
+            places = np.sort(np.concatenate(seen or [np.zeros(0, np.int64)]))
             cuts = np.searchsorted(places, np.arange(_SLICES + 1) * cells)
             parts = [(places[a:b] % cells).astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts)], ["slice", "seen"])
@@ -168,9 +181,9 @@ def _repeated_anchors(texts: DataFrame, length: int) -> bytes:
     return b"".join(found.get(i, bytes(cells // 8)) for i in range(_SLICES))
 
 
-def _stretches(texts: DataFrame, length: int, anchors: bytes) -> DataFrame:
-    """Stretches of windows around repeated anchors, keyed by ``core``, the bytes that all their windows contain."""
-    shared = texts.sparkSession.sparkContext.broadcast(anchors)
+def _stretches(texts: DataFrame, length: int, repeated: bytes) -> DataFrame:
+    """Stretches whose core is ``repeated``, with their text."""
+    shared = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.frombuffer(shared.value, np.uint8)
@@ -178,19 +191,13 @@ def _stretches(texts: DataFrame, length: int, anchors: bytes) -> DataFrame:
             keys = batch.column("key").to_numpy()
             firsts = batch.column("first")
             for data, text, offset in _pieces((t.as_buffer().to_pybytes() for t in batch.column("text")), length):
-                start, anchor, sums = _anchored(data, text, offset, length)
-                cell = (_hashes(sums, anchor, anchor + _ANCHOR) >> np.uint64(64 - _SLICE_BITS - 6)).astype(np.int64)
+                begin, n, core, sums = _cores(data, text, offset, length)
+                cell = _cells(core)
                 keep = (again[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
-                start, anchor = start[keep], anchor[keep]
-                if not len(start):
+                begin, n, core = begin[keep], n[keep], core[keep]
+                if not len(begin):
                     continue
-                block = (anchor - start) // _STRETCH
-                border = (np.diff(start, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0)
-                at = np.flatnonzero(border)
-                n = np.diff(np.append(at, len(start)))
-                begin, anchor, block = start[at], anchor[at], block[at]
                 end = begin + n - 1 + length
-                core = _hashes(sums, anchor - block * _STRETCH, anchor - (block + 1) * _STRETCH + 1 + length)
                 raw = data.tobytes()
                 passages = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([
@@ -292,7 +299,7 @@ def cut_repeats(docs: DataFrame, *, length: int = 200, keep_first: bool = True)
     texts = stored(long_.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "texts")
     single = long_.join(hinted(texts, 2_000_000), "key").where(F.col("doc_id").eqNullSafe(F.col("first")))
     single = single.select("key", F.coalesce("first", F.lit(-1)).alias("first"), "text")
-    passages = _stretches(single, length, _repeated_anchors(single, length))
+    passages = _stretches(single, length, _repeated_cores(single, length))
     stretches = stored(passages.drop("passage"), "stretches")
     copied = stored(_copied(stretches, passages, length, keep_first), "copied")
     here = F.struct("first", "key", "start") == F.col("place")
