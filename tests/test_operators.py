@@ -53,3 +53,11 @@ def test_roc_auc_matches_brute_force(spark):
     neg = [s for l, s in pairs if l == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(roc_auc(df, ["g"], "is_late", "score").first()["roc_auc"] - brute) < 1e-12
+
+
+def test_percentile_sketches_are_no_finer_than_the_ranges(spark, monkeypatch):
+    asked, real = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda c, fractions, accuracy: asked.append(accuracy) or real(c, fractions, accuracy))
+    rows = dense_sequence(spark.range(1000).withColumnRenamed("id", "k"), ["k"], "n", ranges=10)
+    assert sorted(r["n"] - r["k"] for r in rows.collect()) == [1] * 1000
+    assert max(asked) <= 1000  # one task merges all sketches, each of a size in proportion to this
