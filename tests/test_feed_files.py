@@ -79,3 +79,15 @@ def test_a_feed_loads_with_few_columns(spark, tmp_path):
     assert [(r["order_item_id"], r["market"], str(r["order_date"]), r["src_pos"]) for r in rows] == [
         (5, "Ostria", "2016-01-31 00:00:00", 1), (6, None, "2016-01-31 00:00:00", 2)]
     assert [str(r["sales"]) for r in rows] == ["12.35", "None"] and rows[0]["order_zipcode"] is None
+
+
+def test_only_files_with_line_breaks_in_values_stay_whole(spark, tmp_path):
+    folder = write(tmp_path, a=["id,city", *[f'{i},"A ""{i}"""' for i in range(300)]], b=["id,city", '300,"Two', 'lines"', "301,x"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        read = feed_files.read_by_header(spark, folder, SCHEMA, multi_line=True)
+        expected = {i: f'A "{i}"' for i in range(300)} | {300: "Two\nlines", 301: "x"}
+        assert {r["id"]: r["city"] for r in read.collect()} == expected and read.count() == 302
+        assert read.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
