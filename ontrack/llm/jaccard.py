@@ -12,6 +12,7 @@ exactly, in blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,8 @@ from ontrack.llm.components import connected_components, star_labels
 from ontrack.llm.shingles import mixed, shingle_sets
 from ontrack.llm.storage import hinted, runs, stored
 
-_SLICES, _SLICE_BITS = 16, 18  # tokens are counted in 2**22 cells, whatever the corpus
+_FEW = 16  # tokens of at most so many documents are equally rare
+_SLICES, _ROOM, _CELL_BITS = 16, 16, (16, 26)  # cells for each common token, and the table's least and greatest size
 _CLASSES = 16
 _COMBINED = 64  # sets of at least so many tokens index common tokens in pairs
 _SHARED = 3
@@ -31,56 +33,58 @@ _POPULAR = 64
 _BLOCK = 800
 
 
-def _cells(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - _SLICE_BITS - 4)).astype(np.int64)
+def _must_index(size: int, percent: int) -> tuple[int, int]:
+    """How many of its first tokens a set of ``size`` is indexed by, and how many of them a similar set shares."""
+    least = -(-percent * size // 100)
+    shared = min(_SHARED, least)
+    return size - least + shared, shared
+
+
+def _cells(tokens: np.ndarray, cells: int) -> np.ndarray:
+    return (tokens & np.uint64(cells - 1)).astype(np.int64)
 
 
-def token_classes(docs: DataFrame, words: int) -> bytes:
-    """For each of 2**22 cells of token hashes a rarity class: 0 up to the mean count, then powers of two.
+def token_classes(docs: DataFrame, words: int, percent: int) -> bytes:
+    """A table of rarity classes, looked up by the low bits of a token: 0 for rare tokens, then powers of two.
 
-    The size is fixed, so the result can go to every task.
+    Each set can only be indexed by its first tokens, so twice as many as it needs are
+    counted, exactly.  Tokens of more than a few documents get a cell each, as far as the
+    largest table allows; two that share a cell get the higher class, which costs time only.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(_SLICES << _SLICE_BITS, np.uint32)
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                sets = shingle_sets(batch.column("text").slice(start, 1000).to_pylist(), words)
-                np.add.at(cells, _cells(np.concatenate(sets)), 1)
-        for i, part in enumerate(cells.reshape(_SLICES, -1)):
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([part.tobytes()])], ["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
-                part = np.frombuffer(counts.as_buffer(), np.uint32)
-                totals[i] = totals[i] + part if i in totals else part.astype(np.uint64)
-        for i, total in totals.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([i], pa.int64()), pa.array([total.tobytes()]), pa.array([float(total.sum())])], ["slice", "counts", "total"])
+            for start in range(0, len(batch), 500):
+                sets = shingle_sets(batch.column("text").slice(start, 500).to_pylist(), words)
+                first = np.concatenate([s[: 2 * _must_index(len(s), percent)[0]] for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64))], ["token"])
 
-    parts = docs.select("text").mapInArrow(count, "slice long, counts binary").repartition(_SLICES, "slice")
-    slices = stored(parts.mapInArrow(add, "slice long, counts binary, total double"), "token_counts")
-    mean = max(1.0, (slices.agg(F.sum("total")).first()[0] or 0.0) / (_SLICES << _SLICE_BITS))
+    counts = docs.select("text").mapInArrow(leading, "token long").groupBy("token").agg(F.count("*").alias("n"))
+    common = stored(counts.where(F.col("n") > _FEW), "common_tokens")
+    cells = 1 << min(max((_ROOM * common.count()).bit_length(), _CELL_BITS[0]), _CELL_BITS[1])
+    part = cells // _SLICES
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes: dict[int, np.ndarray] = {}
         for batch in batches:
-            counts = [np.frombuffer(c.as_buffer(), np.uint64) for c in batch.column("counts")]
-            classes = [np.log2(np.maximum(c / mean, 1)).astype(np.uint8).tobytes() for c in counts]
-            yield pa.RecordBatch.from_arrays([batch.column("slice"), pa.array(classes, pa.binary())], ["slice", "classes"])
+            at = _cells(batch.column("token").to_numpy().view(np.uint64), cells)
+            own = np.ceil(np.log2(batch.column("n").to_numpy() / _FEW)).astype(np.uint8)
+            for i in np.unique(at // part).tolist():
+                some = at // part == i
+                np.maximum.at(classes.setdefault(i, np.zeros(part, np.uint8)), at[some] % part, own[some])
+        for i, found in classes.items():
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([found.tobytes()], pa.binary())], ["slice", "classes"])
 
-    found = {r["slice"]: r["classes"] for r in slices.select("slice", "counts").mapInArrow(classify, "slice long, classes binary").collect()}
-    return b"".join(found.get(i, bytes(1 << _SLICE_BITS)) for i in range(_SLICES))
+    dealt = common.repartition(_SLICES, F.expr(f"(token & {cells - 1}) DIV {part}"))
+    found = {r["slice"]: r["classes"] for r in dealt.mapInArrow(classify, "slice long, classes binary").collect()}
+    return b"".join(found.get(i, bytes(part)) for i in range(_SLICES))
 
 
-def signatures(tokens: np.ndarray, classes: np.ndarray, percent: int, common: int = 5) -> tuple[np.ndarray, bool, int]:
+def signatures(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, bool, int]:
     """What a set is indexed by; whether all of it is single tokens of rare classes; how many it must share."""
-    size = len(tokens)
-    least = -(-percent * size // 100)
-    shared = min(_SHARED, least)
-    need = size - least + shared
-    rank = classes[_cells(tokens)]
+    size, common = len(tokens), math.log2(_POPULAR / _FEW) + 1
+    need, shared = _must_index(size, percent)
+    rank = classes[_cells(tokens, len(classes))]
     order = np.argsort(rank, kind="stable")
     if rank[order[need - 1]] < common:
         return tokens[order[:need]], True, shared
@@ -101,7 +105,7 @@ def signatures(tokens: np.ndarray, classes: np.ndarray, percent: int, common: in
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its set's size, a digest of the set, and what it is indexed by."""
-    shared = docs.sparkSession.sparkContext.broadcast(token_classes(docs, words))
+    shared = docs.sparkSession.sparkContext.broadcast(token_classes(docs, words, percent))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = np.frombuffer(shared.value, np.uint8)

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from ontrack.llm import repeats
-from ontrack.llm.jaccard import similar_documents
+from ontrack.llm import jaccard, repeats
+from ontrack.llm.jaccard import similar_documents, token_classes
 from ontrack.llm.repeats import cut_repeats
-from ontrack.llm.shingles import word_hashes
+from ontrack.llm.shingles import shingle_sets, word_hashes
 from ontrack.llm.vectors import near_vectors
 
 DOCS = "doc_id long, text string, size int, mark string"
@@ -55,6 +55,20 @@ def test_similar_documents_equal_all_pairs(spark, words, percent):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_are_found_by_pairs_of_common_tokens(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_FEW", 1)  # tokens of five documents are common then
+    test_similar_documents_equal_all_pairs(spark, 3, 90)
+
+
+def test_common_tokens_are_told_from_rare_ones_by_exact_counts(spark):
+    texts = [("shared " if i < 40 else "") + " ".join(f"w{i}x{j}" for j in range(50)) for i in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    classes = np.frombuffer(token_classes(docs, 1, 50), np.uint8)
+    shared, *others = (shingle_sets([w], 1)[0][0] for w in ("shared", "w0x1", "w7x3", "w199x49"))
+    at = [int(t) % len(classes) for t in (shared, *others)]
+    assert [int(classes[i]) for i in at] == [2, 0, 0, 0] and (classes > 0).sum() == 1
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("crowded", [5000, 3, 0])
 def test_repeats_are_cut_as_by_brute_force(spark, monkeypatch, keep_first, crowded):
