@@ -17,15 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontrack.llm.components import connected_components, star_labels
 from ontrack.llm.shingles import mixed, shingle_sets
-from ontrack.llm.storage import hinted, runs, stored
+from ontrack.llm.storage import hinted, runs, stored, whole_groups
 
 _FEW = 16  # tokens of at most so many documents are equally rare
 _SLICES, _ROOM, _CELL_BITS = 16, 16, (16, 26)  # cells for each common token, and the table's least and greatest size
+_COUNTED, _HELD = 1 << 30, 1 << 21  # tokens are counted in so many cells; a task holds so many before it passes them on
 _CLASSES = 16
 _COMBINED = 64  # sets of at least so many tokens index common tokens in pairs
 _SHARED = 3
@@ -44,23 +45,53 @@ def _cells(tokens: np.ndarray, cells: int) -> np.ndarray:
     return (tokens & np.uint64(cells - 1)).astype(np.int64)
 
 
-def token_classes(docs: DataFrame, words: int, percent: int) -> bytes:
-    """A table of rarity classes, looked up by the low bits of a token: 0 for rare tokens, then powers of two.
+def _packed(tokens: list[np.ndarray]) -> pa.RecordBatch:
+    """Cells of tokens: for each value of a cell's upper bits (``slice``) the lower 16 bits of all of them."""
+    cells = np.sort(_cells(np.concatenate(tokens), _COUNTED).astype(np.uint32))
+    slices, first = np.unique(cells >> np.uint32(16), return_index=True)
+    ends = (2 * np.append(first, len(cells))).astype(np.int32)
+    low = pa.Array.from_buffers(pa.binary(), len(slices), [None, pa.py_buffer(ends), pa.py_buffer(cells.astype(np.uint16))])
+    return pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int64)), low], ["slice", "low"])
+
 
-    Each set can only be indexed by its first tokens, so twice as many as it needs are
-    counted, exactly.  Tokens of more than a few documents get a cell each, as far as the
-    largest table allows; two that share a cell get the higher class, which costs time only.
+def common_tokens(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Cells (``token``, the low bits of tokens) that more than a few sets lead to, and how often (``n``).
+
+    Each set can only be indexed by its first tokens, so twice as many as it needs are counted.
+    Most tokens are rare, so they are neither kept apart nor shuffled whole: two bytes each are.
     """
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for start in range(0, len(batch), 500):
                 sets = shingle_sets(batch.column("text").slice(start, 500).to_pylist(), words)
-                first = np.concatenate([s[: 2 * _must_index(len(s), percent)[0]] for s in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64))], ["token"])
+                held += [s[: 2 * _must_index(len(s), percent)[0]] for s in sets]
+                size += sum(map(len, held[-len(sets) :]))
+                if size >= _HELD:
+                    yield _packed(held)
+                    held, size = [], 0
+        if size:
+            yield _packed(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "slice"):
+            low = group["low"].to_pylist()
+            upper = np.repeat(group["slice"].to_numpy() << 16, [len(x) // 2 for x in low])
+            cells, n = np.unique(upper + np.frombuffer(b"".join(low), np.uint16), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells[n > _FEW]), pa.array(n[n > _FEW])], ["token", "n"])
+
+    packed = texts.mapInArrow(leading, "slice long, low binary")
+    return packed.repartition("slice").sortWithinPartitions("slice").mapInArrow(count, "token long, n long")
 
-    counts = docs.select("text").mapInArrow(leading, "token long").groupBy("token").agg(F.count("*").alias("n"))
-    common = stored(counts.where(F.col("n") > _FEW), "common_tokens")
+
+def token_classes(docs: DataFrame, words: int, percent: int) -> bytes:
+    """A table of rarity classes, looked up by the low bits of a token: 0 for rare tokens, then powers of two.
+
+    Common tokens get a cell each, as far as the largest table allows; those that
+    share a cell get the highest class among them, which costs time only.
+    """
+    common = stored(common_tokens(docs.select("text"), words, percent), "common_tokens")
     cells = 1 << min(max((_ROOM * common.count()).bit_length(), _CELL_BITS[0]), _CELL_BITS[1])
     part = cells // _SLICES
 
@@ -130,8 +161,8 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents which may be similar; most are, but none is verified."""
     marks = sets.select("doc_id", "size", "single", "shared", F.explode("marks").alias("mark"))
-    counts = marks.groupBy("mark").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    marks = stored(marks.join(counts, "mark"), "marks")
+    same = Window.partitionBy("mark")
+    marks = stored(marks.select("*", F.count("*").over(same).alias("n"), F.min("doc_id").over(same).alias("first")).where("n > 1"), "marks")
     popular = marks.where(F.col("n") > _POPULAR).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     few = marks.where(F.col("n") <= _POPULAR).drop("n", "first")
     other = few.select("mark", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "single", "shared")])

@@ -115,3 +115,12 @@ def test_a_word_of_any_length_is_one_word():
         alone, changed = word_hashes(word + b" end"), word_hashes(word[:-1] + b"! end")
         assert len(alone) == 2 and alone[1] == word_hashes(b"end")[0] and alone[0] != changed[0]
         assert word_hashes(b"a " + word + b"\nend").tolist()[1:] == alone.tolist()
+
+
+def test_counted_tokens_take_a_few_bytes_each_and_are_counted_rightly(spark, monkeypatch):
+    tokens = np.random.default_rng(1).integers(0, 2**63, 1 << 20, np.uint64)
+    assert jaccard._packed([tokens[:1000], tokens[1000:]]).nbytes < 3 * len(tokens)
+    monkeypatch.setattr(jaccard, "_HELD", 10)  # so that each task passes on several parts
+    texts = spark.createDataFrame([(f"all {'few ' * (i < 17)}{i}",) for i in range(40)] + [(None,)], "text string")
+    found = jaccard.common_tokens(texts, 1, 50).collect()
+    assert sorted(r["n"] for r in found) == [17, 40]
