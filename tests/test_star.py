@@ -87,3 +87,8 @@ def test_each_copy_has_one_shuffled_feature(spark):
         moved[r["feature"]] += float(r[r["feature"]]) != r["order_item_id"]
     assert all(sorted(v) == list(range(n)) for v in values.values())
     assert min(moved.values()) > n
+
+
+def test_equal_members_are_merged_before_the_first_is_picked(spark):
+    found = warehouse._candidates(staging.stage_feed(edge_feed(spark))).where("kind = 'dim_product'").collect()
+    assert [(r["number"], r["src_pos"]) for r in found] == [(11, 1)]
