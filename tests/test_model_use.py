@@ -141,3 +141,10 @@ def test_backtest_learns_from_earlier_quarters_only(spark, sf0001):
     assert again == pytest.approx(rows, abs=1e-6)
     same = dated.withColumn("is_late", F.lit(1))
     assert modeling.backtest(same)[0].count() == 0
+
+
+def test_many_train_rows_are_dealt_over_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).withColumnRenamed("id", "order_item_id").coalesce(1)
+    assert modeling.spread(rows, 1000).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(modeling, "_ROWS_PER_TASK", 10)
+    assert modeling.spread(rows, 1000).rdd.getNumPartitions() == 100
