@@ -148,3 +148,8 @@ def test_many_train_rows_are_dealt_over_more_tasks(spark, monkeypatch):
     assert modeling.spread(rows, 1000).rdd.getNumPartitions() == 1
     monkeypatch.setattr(modeling, "_ROWS_PER_TASK", 10)
     assert modeling.spread(rows, 1000).rdd.getNumPartitions() == 100
+
+
+def test_rows_held_out_are_computed_once(spark, sf0001):
+    files = jobs.test_rows(spark, sf0001).inputFiles()
+    assert files and all("/steps/test_rows/" in path for path in files)
