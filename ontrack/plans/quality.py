@@ -17,6 +17,7 @@ from ontrack.functions.delivery import KNOWN_STATUSES
 from ontrack.functions.numeric import pct
 from ontrack.operators.dedup import first_per_key
 from ontrack.functions.times import micros_between, month_start, parse_feed_time, utc_wall_clock
+from ontrack.sources.tables import written
 
 RULES = [
     "bad_order_date", "bad_shipping_date", "unknown_delivery_status", "missing_shipping_mode",
@@ -25,6 +26,7 @@ RULES = [
 _CONTENT_RULES = RULES[:-1]
 _DAY_MICROS = 86_400_000_000
 _COPY_CHUNK = 100_000
+_BROADCAST_ROWS = 5_000_000
 
 
 def _rule_checks(raw: DataFrame) -> dict[str, Column]:
@@ -91,12 +93,21 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
-    """The rows passed on: one copy of every distinct row that breaks no content rule."""
+    """The rows passed on: one copy of every distinct row that breaks no content rule.
+
+    Only rows that have copies are shuffled whole, as long as a broadcast can tell them from the others.
+    """
     checks = _rule_checks(raw)
     broken = F.lit(False)
     for c in checks.values():
         broken = broken | c
-    return first_per_key(raw.where(~broken), ["src_pos"], ["src_pos"])
+    passed = raw.where(~broken)
+    repeated = written(passed.groupBy(F.col("src_pos").alias("_pos")).count().where("count > 1").select("_pos"), "repeated_rows")
+    if repeated.count() > _BROADCAST_ROWS:
+        return first_per_key(passed, ["src_pos"], ["src_pos"])
+    is_repeated = F.col("src_pos").eqNullSafe(F.col("_pos"))
+    once = passed.join(F.broadcast(repeated), is_repeated, "left_anti")
+    return once.unionByName(first_per_key(passed.join(F.broadcast(repeated), is_repeated, "left_semi"), ["src_pos"], ["src_pos"]))
 
 
 def quality_report(raw: DataFrame, late_after_days: int = 14) -> DataFrame:

@@ -11,6 +11,7 @@ from ontrack.plans import evaluation, modeling, quality
 from ontrack.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ontrack.sources import fs
 from ontrack.sources.tables import read_feed
+from tests.edge_feed import edge_feed
 
 HOLDOUT = "order_item_id long, model_name string, is_late int, score double"
 
@@ -71,3 +72,19 @@ def test_a_file_added_deep_in_a_folder_shows(spark, scratch):
     assert before == fs.signature(spark, f"{scratch}/feed")
     spark.range(2).write.parquet(f"{scratch}/feed/day=1/more")
     assert fs.signature(spark, f"{scratch}/feed") != before
+
+
+def test_only_rows_with_copies_are_picked_from(spark, monkeypatch):
+    raw = edge_feed(spark)
+    twice = raw.union(raw.where("src_pos IN (2, 3)")).union(raw.where("src_pos = 2"))
+    picked, first = [], quality.first_per_key
+
+    def noted(rows, *args):
+        picked.append(rows.count())
+        return first(rows, *args)
+
+    monkeypatch.setattr(quality, "first_per_key", noted)
+    want = sorted(r["src_pos"] for r in quality.clean_rows(raw).collect())
+    assert sorted(r["src_pos"] for r in quality.clean_rows(twice).collect()) == want and picked == [0, 5]
+    monkeypatch.setattr(quality, "_BROADCAST_ROWS", 0)
+    assert sorted(r["src_pos"] for r in quality.clean_rows(twice).collect()) == want
