@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ontrack import schemas
 from ontrack.functions import delivery as d
 from ontrack.operators.dedup import first_per_key
+from ontrack.operators.key_marks import mark_known
 from ontrack.plans import kpis
 from ontrack.sources import fs, versioned
 
@@ -51,6 +52,8 @@ SUMS = T.StructType([
     *[schemas.STAGED[k] if k in schemas.STAGED.fieldNames() else T.StructField(k, T.StringType() if k == "month_name" else T.IntegerType()) for k in _KEYS],
     *[T.StructField(name, kind) for name, kind in _MEASURES.items()],
 ])
+# What an increment adds to the headline KPIs: one row.
+TOTALS = T.StructType([T.StructField("orders", _LONG), *[T.StructField(name, kind) for name, kind in _MEASURES.items()]])
 # The first row of each product and customer says which category or segment its lines belong to.
 MEMBERS = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("id", _LONG), T.StructField("src_pos", _LONG), T.StructField("label", T.StringType()),
@@ -85,6 +88,11 @@ def _sums(changes: DataFrame) -> DataFrame:
     return measured.select(grains.alias("g"), *_MEASURES).groupBy("g").agg(*_totals()).select("g.*", *_MEASURES)
 
 
+def _held_again(earlier: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """Earlier rows whose ``key`` may occur in ``rows``, found without shuffling the others."""
+    return mark_known(earlier, [key], rows.select(key), "_held").where("_held").drop("_held")
+
+
 class GrowingViews:
     """The KPI views of one feed, stored under ``root``."""
 
@@ -111,7 +119,7 @@ class GrowingViews:
         _, folder = versioned.new_version(self.root)
         new = first_per_key(staged.select(_LINE), ["order_item_id"], ["src_pos"])
         if before:
-            known = self._read("changes", CHANGES, before).where("sign = 1").join(new.select("order_item_id"), "order_item_id", "left_semi")
+            known = _held_again(self._read("changes", CHANGES, before).where("sign = 1"), "order_item_id", staged)
             old = first_per_key(known, ["order_item_id"], ["src_pos"])
             former = F.struct(*_LINE).alias("former")
             both = new.select("order_item_id", F.struct(*_LINE).alias("line")).join(old.select("order_item_id", former), "order_item_id", "left")
@@ -128,15 +136,26 @@ class GrowingViews:
             for kind, key, label in (("product", "product_card_id", "category_name"), ("customer", "customer_id", "customer_segment"))]))
         firsts = first_per_key(staged.select(members.alias("m"), "src_pos").select("m.*", "src_pos"), ["kind", "id"], ["src_pos"])
         firsts.select(MEMBERS.fieldNames()).write.parquet(f"{folder}/members")
-        self._headline(self._read("sums", SUMS, [*before, folder])).write.parquet(f"{folder}/headline")
+        self._added_totals(before, folder).write.parquet(f"{folder}/totals")
+        self._headline([*before, folder]).write.parquet(f"{folder}/headline")
         fs.create_text(self.spark, f"{self.root}/taken/{name}", folder)
 
-    def _headline(self, sums: DataFrame) -> DataFrame:
-        flow, order = (F.col("grain") == g for g in ("flow", "order"))
-        orders = sums.groupBy("grain", "order_id").agg(*_totals())
+    def _added_totals(self, before: Sequence[str], folder: str) -> DataFrame:
+        """What the increment in ``folder`` adds to the headline KPIs; an order counts while it has lines."""
+        added = self._read("sums", SUMS, [folder])
+        orders = lambda sums: sums.where("grain = 'order' AND order_id IS NOT NULL").select("order_id", "n")
+        own = orders(added)
+        earlier = _held_again(orders(self._read("sums", SUMS, before)), "order_id", own) if before else own.limit(0)
+        lines = own.select("order_id", F.lit(0).alias("then"), F.col("n").alias("change")).unionByName(
+            earlier.select("order_id", F.col("n").alias("then"), F.lit(0).alias("change")))
+        # Orders that only look like those of this increment have no change, and so count nothing.
+        sums = lines.groupBy("order_id").agg(F.sum("then").alias("then"), (F.sum("then") + F.sum("change")).alias("now"))
+        counted = sums.agg((F.count_if(F.col("now") > 0) - F.count_if(F.col("then") > 0)).alias("orders"))
+        return counted.crossJoin(added.where("grain = 'flow'").agg(*_totals()))
+
+    def _headline(self, folders: Sequence[str] | None = None) -> DataFrame:
         n, total, squares = F.col("delay_n"), F.col("delay_sum").cast("double"), F.col("delay_squares")
-        agg = orders.agg(
-            F.count_if(order & F.col("order_id").isNotNull() & (F.col("n") > 0)).alias("orders"), *[F.sum(F.when(flow, F.col(m))).alias(m) for m in _MEASURES])
+        agg = self._read("totals", TOTALS, folders).agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), *_totals())
         return kpis.summary_from_sums(agg.withColumn("delay_sd", F.when(n > 0, F.sqrt(n * squares - total * total) / n)))
 
     def history(self) -> DataFrame:
@@ -162,7 +181,7 @@ class GrowingViews:
             *[F.sum(m).alias(m) for m in ("n", "late", "sales", "profit")])
         routes = by("flow", "market", "customer_country").withColumnsRenamed({"market": "origin_market", "customer_country": "destination_country"})
         return {
-            "vw_kpi_summary": self._headline(sums),
+            "vw_kpi_summary": self._headline(),
             "vw_shipping_mode_scorecard": kpis.scorecard_from_sums(by("flow", "shipping_mode_name").where("shipping_mode_name IS NOT NULL")),
             "vw_market_performance": kpis.market_from_sums(by("flow", "market")),
             "vw_category_demand_monthly": kpis.demand_by_category(demand, label("product", "product_card_id", "category_name")),

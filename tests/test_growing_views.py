@@ -36,3 +36,16 @@ def test_headline_after_a_line_was_replaced(spark, sf0001, scratch):
     views.take("3", line.withColumns({"sales": F.lit(9).cast("decimal(12,2)"), "src_pos": F.lit(4).cast("long")}))
     assert [(r["total_order_lines"], float(r["total_sales"])) for r in views.history().orderBy("increment").collect()] == [(1, 10), (1, 7), (1, 7)]
     assert views.views()["vw_kpi_summary"].columns == kpis.kpi_summary(feed).columns
+
+
+def test_each_increment_stores_what_it_adds_to_the_headline(spark, sf0001, scratch):
+    line = jobs.staged(spark, sf0001).where("order_item_id IS NOT NULL AND order_id IS NOT NULL").limit(1)
+    at = lambda position, **ids: line.withColumns({"src_pos": F.lit(position).cast("long"), **{k: F.lit(v).cast("long") for k, v in ids.items()}})
+    views = GrowingViews(spark, scratch)
+    views.take("1", at(5, order_item_id=1, order_id=1))
+    views.take("2", at(6, order_item_id=2, order_id=1))  # one more line of the same order
+    views.take("3", at(4, order_item_id=1, order_id=2).union(at(3, order_item_id=2, order_id=2)))  # both lines were another order's
+    views.take("4", at(7, order_item_id=3, order_id=1))
+    added = [tuple(spark.read.parquet(f"{folder}/totals").select("orders", "n").first()) for folder in views._folders()]
+    assert added == [(1, 1), (0, 1), (0, 0), (1, 1)]
+    assert [r["total_orders"] for r in views.history().orderBy("increment").collect()] == [1, 1, 1, 2]
