@@ -51,3 +51,20 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     upsert.merge_increment(spark, scratch, df.where("pos = 1"), ["k"], ["t", "pos"])
     got = upsert.read_latest(spark, scratch, df.schema, ["k"], ["t", "pos"])
     assert sorted((r["k"], r["v"]) for r in got.collect()) == want
+
+
+def test_only_rows_whose_key_occurs_again_are_picked_from(spark, scratch, monkeypatch):
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("t"), F.lit("old").alias("v"))
+    newer = rows.where("k < 3").withColumns({"t": F.lit(2), "v": F.lit("new")})
+    upsert.merge_increment(spark, scratch, rows, ["k"], ["t"])
+    upsert.merge_increment(spark, scratch, newer, ["k"], ["t"])
+    picked, latest = [], upsert.latest_per_key
+
+    def noted(several, *args):
+        picked.append(several.count())
+        return latest(several, *args)
+
+    monkeypatch.setattr(upsert, "latest_per_key", noted)
+    got = upsert.read_latest(spark, scratch, rows.schema, ["k"], ["t"])
+    assert {r["k"] for r in got.where("v = 'new'").collect()} == {0, 1, 2} and got.count() == 1000
+    assert 6 <= picked[0] < 100
