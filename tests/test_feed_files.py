@@ -91,3 +91,10 @@ def test_only_files_with_line_breaks_in_values_stay_whole(spark, tmp_path):
         assert read.rdd.getNumPartitions() > 5
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_accents_do_not_keep_a_file_whole(spark, tmp_path):
+    # In Latin-1 an accented letter is a single byte that would start a longer character in UTF-8.
+    folder = write(tmp_path, plain=["id,city,n", '1,"Ö",2', '2,Malm\xd6"",3'], broken=["id,city,n", '1,"Ö\rÖ",2'])
+    whole = feed_files.files_with_line_breaks(spark, [folder])
+    assert [os.path.basename(f) for f in whole] == ["broken.csv"]
