@@ -153,3 +153,24 @@ def test_many_train_rows_are_dealt_over_more_tasks(spark, monkeypatch):
 def test_rows_held_out_are_computed_once(spark, sf0001):
     files = jobs.test_rows(spark, sf0001).inputFiles()
     assert files and all("/steps/test_rows/" in path for path in files)
+
+
+def _numbered_orders(spark, n, sales):
+    columns = [(F.col("id") % 3).cast("string" if f in schemas.CATEGORICAL_FEATURES else "double").alias(f)
+               for f in schemas.RAW_FEATURES if f != "sales"]
+    return spark.range(n).select(F.col("id").alias("order_item_id"), (F.col("id") * F.col("id") % 11 > 4).cast("int").alias("is_late"), *columns,
+                                 sales.alias("sales"))
+
+
+def test_features_are_computed_once_for_all_fits(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def sales(x):
+        read.add(1)
+        return float(x * x % 11)
+
+    transform = modeling.fit_feature_transform(_numbered_orders(spark, 60, F.col("id").cast("double")))
+    rows = modeling.fitting_rows(_numbered_orders(spark, 60, F.udf(sales, "double").asNondeterministic()("id")), transform)
+    for name in modeling.CANDIDATES:
+        modeling.fit_candidate(name, rows, transform)
+    assert read.value == 60
