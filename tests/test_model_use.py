@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ontrack import jobs, schemas
-from ontrack.plans import calibration, consolidation, modeling
+from ontrack.operators import ranking
+from ontrack.plans import calibration, consolidation, importance, modeling
 from ontrack.plans.staging import stage_feed
 from tests.edge_feed import edge_feed
 
@@ -174,3 +175,16 @@ def test_features_are_computed_once_for_all_fits(spark):
     for name in modeling.CANDIDATES:
         modeling.fit_candidate(name, rows, transform)
     assert read.value == 60
+
+
+def test_importance_equals_scores_of_whole_copies(spark):
+    test = _numbered_orders(spark, 60, (F.col("id") * F.col("id") % 11).cast("double"))
+    transform = modeling.fit_feature_transform(test)
+    model = modeling.fit_candidate(modeling.LOGISTIC, modeling.fitting_rows(test, transform), transform)
+    copies = modeling.score(model, importance.permuted_copies(test, 2), ["feature", "repeat", "is_late"])
+    whole = ranking.roc_auc(modeling.score(model, test, ["is_late"]).withColumn("m", F.lit(1)), ["m"]).first()["roc_auc"]
+    drops = {}
+    for r in ranking.roc_auc(copies, ["feature", "repeat"]).collect():
+        drops.setdefault(r["feature"], []).append(whole - r["roc_auc"])
+    got = {r["feature"]: r["importance_mean"] for r in importance.permutation_importance(model, test, 2, top_n=15).collect()}
+    assert got == pytest.approx({f: sum(d) / 2 for f, d in drops.items()}) and max(got.values()) > 0

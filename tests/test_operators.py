@@ -55,6 +55,19 @@ def test_roc_auc_matches_brute_force(spark):
     assert abs(roc_auc(df, ["g"], "is_late", "score").first()["roc_auc"] - brute) < 1e-12
 
 
+def test_ranked_rows_are_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(x):
+        scored.add(1)
+        return x / 7
+
+    rows = spark.range(50).select(F.lit("m").alias("g"), (F.col("id") % 2).alias("is_late"),
+                                  F.udf(score, "double").asNondeterministic()("id").alias("score"))
+    assert roc_auc(rows, ["g"]).first()["rows"] == 50
+    assert scored.value == 50
+
+
 def test_percentile_sketches_are_no_finer_than_the_ranges(spark, monkeypatch):
     asked, real = [], F.percentile_approx
     monkeypatch.setattr(F, "percentile_approx", lambda c, fractions, accuracy: asked.append(accuracy) or real(c, fractions, accuracy))
